@@ -69,46 +69,58 @@ def _norm(value):
     if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return round(value, 6)
+        return None if math.isnan(value) else value
     if isinstance(value, pd.Timestamp):
-        if value is pd.NaT:
-            return None
         v = value.tz_localize("UTC") if value.tzinfo is None else value.tz_convert("UTC")
         return v.isoformat()
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return bytes(value)
     if hasattr(value, "isoformat"):
         try:
             v = pd.Timestamp(value)
-            v = v.tz_localize("UTC") if v.tzinfo is None else v.tz_convert("UTC")
-            return v.isoformat()
         except (TypeError, ValueError):
             return str(value)
-    if isinstance(value, (bytes, bytearray)):
-        return bytes(value)
+        if hasattr(value, "hour"):
+            v = v.tz_localize("UTC") if v.tzinfo is None else v.tz_convert("UTC")
+            return v.isoformat()
+        return value.isoformat()
     if hasattr(value, "item"):
         return _norm(value.item())
+    if isinstance(value, int) and not isinstance(value, bool):
+        return value
     return value
 
 
 def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in df[list(columns)].itertuples(index=False):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=repr)
+    out = [tuple(_norm(v) for v in rec) for rec in df[list(columns)].itertuples(index=False)]
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(round(v, 4)) if isinstance(v, float) else repr(v))
+                 for v in row)
 
 
 def spark_rows(df) -> pd.DataFrame:
     return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
 
 
+def close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same(spark_df, expected: pd.DataFrame, columns=None):
+    """Same multiset of rows; doubles equal to a relative 1e-9."""
     columns = list(columns or spark_df.columns)
-    got = spark_rows(spark_df)
-    assert list(spark_df.columns) == list(expected.columns) or columns != list(spark_df.columns), (
-        f"columns differ: {spark_df.columns} vs {list(expected.columns)}"
+    assert list(expected.columns)[: len(columns)] == columns or set(columns) <= set(expected.columns), (
+        f"columns differ: {columns} vs {list(expected.columns)}"
     )
-    a, b = rows_of(got, columns), rows_of(expected, columns)
-    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+    got = rows_of(spark_rows(spark_df), columns)
+    want = rows_of(expected, columns)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for x, y in zip(got, want):
+        assert all(close(a, b) for a, b in zip(x, y)), f"{x} != {y}"

@@ -43,10 +43,16 @@ def lookback_filter(
     lower = as_instant(as_of) - lookback
     out = df.filter(F.col(time_col) >= ts_literal(lower))
     if date_col and date_col in df.columns:
-        out = out.filter(F.col(date_col) >= F.lit(lower.date()))
+        out = out.filter(date_at_least(F.col(date_col), lower.date()))
     return out
 
 
+def date_at_least(date: Column, lowest: dt.date) -> Column:
+    """Partition filter for a time bound: a row whose date is unknown is
+    kept, since only its time decides."""
+    return date.isNull() | (date >= F.lit(lowest))
+
+
 def clean_ticks(df: DataFrame) -> DataFrame:
     """The seven columns the indicators need; ``current_price`` becomes the
     double ``price``; null prices stay."""

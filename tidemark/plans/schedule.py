@@ -46,7 +46,7 @@ def runs_reading(lake: DataFrame, schedule: Schedule, kept_only: bool = True) ->
     rows = lake.filter(
         (F.col("kafka_timestamp") <= fr.ts_literal(schedule.end))
         & (F.col("event_time") >= fr.ts_literal(lowest))
-        & (F.col("event_date") >= F.lit(lowest.date()))
+        & fr.date_at_least(F.col("event_date"), lowest.date())
     )
     arrival, quoted = F.unix_micros("kafka_timestamp"), F.unix_micros("event_time")
     first = F.greatest(F.lit(0), F.ceil((arrival - F.lit(start)) / F.lit(step)))
