@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 import tempfile
@@ -62,7 +64,9 @@ def duck(root: str, sql: str) -> pd.DataFrame:
         path = f"{root}/{name}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names, dtype=object)
 
 
 def _norm(value):
@@ -75,15 +79,14 @@ def _norm(value):
         return v.isoformat()
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
-    if hasattr(value, "isoformat"):
-        try:
-            v = pd.Timestamp(value)
-        except (TypeError, ValueError):
-            return str(value)
-        if hasattr(value, "hour"):
-            v = v.tz_localize("UTC") if v.tzinfo is None else v.tz_convert("UTC")
-            return v.isoformat()
+    if isinstance(value, dt.datetime):
+        v = pd.Timestamp(value)
+        v = v.tz_localize("UTC") if v.tzinfo is None else v.tz_convert("UTC")
+        return v.isoformat()
+    if isinstance(value, dt.date):
         return value.isoformat()
+    if isinstance(value, decimal.Decimal):
+        return float(value)
     if hasattr(value, "item"):
         return _norm(value.item())
     if isinstance(value, int) and not isinstance(value, bool):
@@ -102,7 +105,7 @@ def _sort_key(row):
 
 
 def spark_rows(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
+    return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns, dtype=object)
 
 
 def close(a, b) -> bool:
