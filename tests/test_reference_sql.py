@@ -6,7 +6,17 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same, duck
 
-from tidemark.plans import analytics, health, ingest, lake, reference_sql, reference_sql_names, schedule, serving
+from tidemark.plans import (
+    analytics,
+    health,
+    ingest,
+    lake,
+    reference_sql,
+    reference_sql_names,
+    schedule,
+    serving,
+    store_jobs,
+)
 
 JOBS = {
     "run_ticks": analytics.run_ticks,
@@ -55,6 +65,8 @@ JOBS = {
     "snapshot_after_runs": schedule.snapshot_after_runs,
     "metadata_orphans": schedule.metadata_orphans,
     "stored_freshness_breakdown": schedule.stored_freshness_breakdown,
+    "leaderboard_history": store_jobs.leaderboard_history,
+    "current_leaderboard": store_jobs.current_leaderboard,
 }
 
 NAMES = [n for n in reference_sql_names() if n in JOBS]
