@@ -73,13 +73,18 @@ def date_partition_counts(lake: DataFrame) -> DataFrame:
     )
 
 
-def active_assets_per_minute(lake: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and approximately distinct ids per UTC minute (HyperLogLog++ with
-    relative standard deviation ``rsd``)."""
+def active_assets_per_minute(lake: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Rows and approximately distinct ids per UTC minute.
+
+    A DataSketches HLL sketch per minute (``2^lg_config_k`` buckets, about
+    0.8% relative error at 14) keeps small minutes nearly exact, where
+    HyperLogLog++ can miss by one of a dozen ids; sketches merge map-side, so
+    a minute's ids never gather in one task.
+    """
     rows = lake.filter(F.col("id").isNotNull() & F.col("event_time").isNotNull())
     return rows.groupBy(F.date_trunc("minute", "event_time").alias("minute")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("id", rsd).alias("assets"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).alias("assets"),
     )
 
 
