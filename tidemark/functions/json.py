@@ -17,9 +17,20 @@ def utf8_text(payload: Column) -> Column:
 
 
 def json_object(text: Column) -> Column:
-    """Variant of JSON text that holds an object; null for anything else."""
-    parsed = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    """Variant of JSON text that holds an object; null for anything else.
+    Text that parses and opens with a brace is an object, so the check needs
+    no walk over the parsed value."""
+    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+
+
+def with_json_object(text: Column, use) -> Column:
+    """``use(message)`` with the message parsed once.
+
+    Binding the parsed value to a lambda variable keeps the optimizer from
+    copying the parse into every branch of ``use`` when a filter on the
+    result is pushed below the projection that defines it.
+    """
+    return F.element_at(F.transform(F.array(json_object(text)), use), 1)
 
 
 def json_type(variant: Column, field: str) -> Column:

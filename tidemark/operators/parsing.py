@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions.json import json_number, json_object, json_text, json_type, utf8_text
+from tidemark.functions.json import json_number, json_object, json_text, json_type, utf8_text, with_json_object
 from tidemark.functions.json import is_json_number
 from tidemark.functions.time import iso_timestamp
 
@@ -14,8 +14,20 @@ from tidemark.functions.time import iso_timestamp
 QUARANTINE_REASONS = ("empty", "malformed", "no_event_id", "no_id", "bad_event_time")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread input that arrives in fewer partitions than the cluster has
+    cores (a single small file, say), so that CPU-heavy parsing runs on all
+    of them; input already split finely is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Payload as text (null when not UTF-8) beside the record position."""
+    if not records.isStreaming:
+        records = spread(records)
     return records.select(
         utf8_text(F.col("value")).alias("text"), "value",
         F.col("timestamp").alias("kafka_timestamp"), "partition", "offset",
@@ -56,17 +68,17 @@ def times_and_date(fields: DataFrame) -> DataFrame:
 
 def quarantine_reason(decoded: DataFrame) -> DataFrame:
     """The first failed check of each record, null when it passes."""
-    msg = F.col("_msg")
-    reason = (
-        F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
-        .when(msg.isNull(), F.lit("malformed"))
-        .when(json_type(msg, "event_id") != "STRING", F.lit("no_event_id"))
-        .when(json_type(msg, "event_id").isNull(), F.lit("no_event_id"))
-        .when(json_type(msg, "id") != "STRING", F.lit("no_id"))
-        .when(json_type(msg, "id").isNull(), F.lit("no_id"))
-        .when(iso_timestamp(json_text(msg, "event_time")).isNull(), F.lit("bad_event_time"))
-    )
-    return decoded.withColumn("_msg", json_object(F.col("text"))).withColumn("reason", reason)
+    def first_failure(msg: Column) -> Column:
+        return (
+            F.when(msg.isNull(), F.lit("malformed"))
+            .when(F.coalesce(json_type(msg, "event_id"), F.lit("")) != "STRING", F.lit("no_event_id"))
+            .when(F.coalesce(json_type(msg, "id"), F.lit("")) != "STRING", F.lit("no_id"))
+            .when(iso_timestamp(json_text(msg, "event_time")).isNull(), F.lit("bad_event_time"))
+        )
+
+    empty = F.col("value").isNull() | (F.length("value") == 0)
+    reason = F.when(empty, F.lit("empty")).otherwise(with_json_object(F.col("text"), first_failure))
+    return decoded.withColumn("reason", reason)
 
 
 # JSON type each known field must have.

@@ -78,3 +78,13 @@ def freshness_per_asset(events: DataFrame, fresh_sec: int = FRESH_SEC) -> DataFr
         F.sum(1 - fresh).cast("bigint").alias("late"),
     )
     return per_asset.withColumn("late_share", F.col("late") / (F.col("fresh") + F.col("late")))
+
+
+def last_run(metadata: DataFrame) -> DataFrame:
+    """The newest run recorded in the metadata table, a health signal."""
+    return metadata.agg(F.max("run_id").alias("last_run_id"))
+
+
+def event_count(events: DataFrame) -> DataFrame:
+    """Total stored events."""
+    return events.agg(F.count(F.lit(1)).alias("event_count"))

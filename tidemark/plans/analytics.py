@@ -14,6 +14,7 @@ from tidemark.operators.ranking import top_gainers as rank_gainers
 from tidemark.operators.ranking import top_losers as rank_losers
 from tidemark.operators.tables import events_table, latest_table, metadata_table, metrics_table
 from tidemark.plans.clock import RunSettings
+from tidemark.session import stage_table
 from tidemark.sources.tables import TableRoot
 
 RUN_TICK_COLUMNS = (
@@ -56,6 +57,11 @@ def run_ticks(spark: SparkSession, root: str, run: RunSettings = RunSettings())
     return kept_ticks(TableRoot(spark, root).lake_ticks, run)
 
 
+def staged_run_ticks(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:
+    """``run_ticks`` written once, for jobs that read it several times."""
+    return stage_table(run_ticks(spark, root, run), "run-ticks")
+
+
 def freshness_breakdown(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:
     """Count and share of the run's deduplicated ticks per status, too-late
     ones included."""
@@ -76,12 +82,12 @@ def _whole():
 
 def tick_indicator_rows(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:
     """Per-tick indicators of one run, as stored in the metrics table."""
-    return metrics_table(indicators_of(run_ticks(spark, root, run)))
+    return metrics_table(indicators_of(staged_run_ticks(spark, root, run)))
 
 
 def latest_snapshot(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:
     """The newest tick of each asset with its indicators."""
-    return snapshot_of(indicators_of(run_ticks(spark, root, run)))
+    return snapshot_of(indicators_of(staged_run_ticks(spark, root, run)))
 
 
 def top_gainers(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:

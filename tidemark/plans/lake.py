@@ -12,6 +12,7 @@ from tidemark.operators.dedup import dedup_ticks
 from tidemark.operators.freshness import ts_literal
 from tidemark.operators.indicators import tick_indicators
 from tidemark.plans.serving import ASSET, RANGE_END, RANGE_START
+from tidemark.session import stage_table
 from tidemark.sources.tables import TableRoot
 
 
@@ -47,8 +48,10 @@ def bronze_lake_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_indicators(quotes: DataFrame) -> DataFrame:
-    """Indicators per asset over its whole history, no lookback or grading."""
-    ticks = quotes.select("id", "event_time", F.col("current_price").alias("price"))
+    """Indicators per asset over its whole history, no lookback or grading.
+    The deduplicated series are staged once, since the sliced windows read
+    them three times."""
+    ticks = stage_table(quotes.select("id", "event_time", F.col("current_price").alias("price")), "series")
     return tick_indicators(ticks).select(*schemas.columns(schemas.METRICS))
 
 

@@ -22,6 +22,7 @@ from tidemark.operators.indicators import latest_per_key, tick_indicators
 from tidemark.operators.ranking import top_gainers, top_losers
 from tidemark.plans.analytics import RUN_TICK_COLUMNS, status_shares
 from tidemark.plans.clock import Schedule
+from tidemark.session import stage_table
 from tidemark.sources.tables import TableRoot
 
 RUN = "_run"
@@ -107,7 +108,12 @@ def event_history_after(history: DataFrame, ticks: DataFrame) -> DataFrame:
         "event_id", "event_time", "producer_time", "producer_id", "id", "symbol", "price",
         F.col("processing_time").alias("ingestion_time"),
     )
-    fresh = events.join(history.select(*schemas.EVENTS_KEY), list(schemas.EVENTS_KEY), "left_anti")
+    # Only stored quotes inside the replay's time range can share a key.
+    lowest = ticks.agg(F.min("event_time")).first()[0]
+    stored = history.select(*schemas.EVENTS_KEY)
+    if lowest is not None:
+        stored = stored.filter(F.col("event_time") >= F.lit(lowest))
+    fresh = events.join(stored, list(schemas.EVENTS_KEY), "left_anti")
     return history.select(*schemas.columns(schemas.EVENTS)).unionByName(fresh)
 
 
@@ -131,7 +137,9 @@ def rankings(indicators: DataFrame) -> DataFrame:
 
 
 def _ticks(spark: SparkSession, root: str, schedule: Schedule) -> DataFrame:
-    return scheduled_ticks(TableRoot(spark, root).lake_ticks, schedule)
+    """Every run's kept ticks, staged once: the outputs read them several
+    times (the sliced windows alone three times)."""
+    return stage_table(scheduled_ticks(TableRoot(spark, root).lake_ticks, schedule), "scheduled-ticks")
 
 
 def scheduled_event_history(spark: SparkSession, root: str, schedule: Schedule = Schedule()) -> DataFrame:
@@ -170,7 +178,7 @@ def snapshot_after_runs(spark: SparkSession, root: str, schedule: Schedule = Sch
     lake = TableRoot(spark, root).lake_ticks
     last = read_counts(lake, schedule).agg(F.max(RUN).alias(RUN))
     # ``last`` is one row, so the semi-join below broadcasts a bounded side.
-    ticks = scheduled_ticks(lake, schedule).join(F.broadcast(last), RUN, "left_semi")
+    ticks = stage_table(scheduled_ticks(lake, schedule).join(F.broadcast(last), RUN, "left_semi"), "last-run")
     latest = latest_per_key(scheduled_indicators(ticks), keys=(RUN, "id"))
     return latest.select(*schemas.columns(schemas.LATEST))
 

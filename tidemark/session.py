@@ -46,3 +46,15 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the working root for one run of one job."""
     return f"{work_root(spark)}/tidemark/{name}-{uuid.uuid4().hex}"
+
+
+def stage_table(df, name: str):
+    """Write ``df`` once as Parquet below the working root and return it read
+    back. Later plans that read it several times (as the sliced indicator
+    windows do) then scan files instead of recomputing the scans, shuffles
+    and windows behind it, and an executor lost afterwards costs no
+    recomputation."""
+    spark = df.sparkSession
+    folder = fresh_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -61,3 +61,12 @@ class TableRoot:
     @property
     def metric_samples(self) -> DataFrame:
         return self.read("metric_samples")
+
+
+def lake_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The raw lake with its fixed schema; date partitions are discovered,
+    and a filter on ``event_date`` skips whole partitions."""
+    from tidemark import schemas
+
+    configure(spark)
+    return spark.read.schema(schemas.LAKE).parquet(path)
