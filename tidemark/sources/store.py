@@ -86,9 +86,15 @@ class Dataset:
         if part is None:
             self.replace(keyed.merge_upsert(stored, updates, self.keys))
             return
+        updates = self._stage(updates)
         hit = stored.join(updates.select(*self.keys), list(self.keys), "left_semi").select(part)
-        touched = hit.unionByName(updates.select(part)).distinct().select(F.col(part).alias("_part"))
-        affected = stored.join(touched, F.col(part).eqNullSafe(F.col("_part")), "left_semi")
+        # One value per touched partition (a date), so the list is small; as
+        # a literal filter it prunes the partitions that are read back.
+        touched = [r[0] for r in hit.unionByName(updates.select(part)).distinct().collect()]
+        wanted = F.col(part).isin([t for t in touched if t is not None])
+        if None in touched:
+            wanted = wanted | F.col(part).isNull()
+        affected = stored.filter(wanted)
         merged = self._stage(keyed.merge_upsert(affected, updates, self.keys))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path))
