@@ -52,6 +52,7 @@ JOBS = {
     "bronze_lake_reconcile": lake.bronze_lake_reconcile,
     "indicator_backfill": lake.indicator_backfill,
     "indicator_series": lake.indicator_series,
+    "ohlc_per_minute": lake.ohlc_per_minute,
     "parse_tick_records": ingest.parse_tick_records,
     "unparsed_tick_records": ingest.unparsed_tick_records,
     "redelivery_report": ingest.redelivery_report,

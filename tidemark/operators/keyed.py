@@ -16,9 +16,9 @@ from tidemark.operators.dedup import first_per_key
 
 def new_keys(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
              order: Sequence[Column] = ()) -> DataFrame:
-    """Incoming rows whose key the target lacks, one per key (the first in
-    ``order`` when the batch itself repeats a key)."""
-    rows = first_per_key(incoming, keys, order or [F.col(k) for k in keys]) if order else incoming
+    """Incoming rows whose key the target lacks. With ``order``, a key the
+    batch itself repeats keeps only its first row in that order."""
+    rows = first_per_key(incoming, keys, order) if order else incoming
     return rows.join(target.select(*keys), list(keys), "left_anti")
 
 

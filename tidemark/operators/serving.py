@@ -88,3 +88,17 @@ def last_run(metadata: DataFrame) -> DataFrame:
 def event_count(events: DataFrame) -> DataFrame:
     """Total stored events."""
     return events.agg(F.count(F.lit(1)).alias("event_count"))
+
+
+def ohlc_per_minute(quotes: DataFrame) -> DataFrame:
+    """Candles per asset and UTC minute of quote time over priced quotes:
+    first, highest, lowest and last price, and the number of quotes. Every
+    aggregate combines map-side, so a busy asset spreads over its minutes."""
+    priced = quotes.filter(F.col("price").isNotNull() & ~F.isnan("price"))
+    return priced.groupBy("id", F.date_trunc("minute", "event_time").alias("minute")).agg(
+        F.min_by("price", "event_time").alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", "event_time").alias("close"),
+        F.count(F.lit(1)).alias("ticks"),
+    )

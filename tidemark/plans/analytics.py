@@ -3,10 +3,9 @@ rank the ticks of the lookback, and the serving rows it produces."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark import schemas
 from tidemark.operators import freshness as fr
 from tidemark.operators.dedup import dedup_ticks
 from tidemark.operators.indicators import flag_latest, latest_per_key, tick_indicators
@@ -70,16 +69,13 @@ def freshness_breakdown(spark: SparkSession, root: str, run: RunSettings = RunSe
 
 
 def status_shares(df: DataFrame) -> DataFrame:
+    """Rows per status and their share; the share's window spans only the
+    handful of status rows."""
     counts = df.groupBy("data_status").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(_whole())
+    total = F.sum("rows").over(Window.partitionBy())
     return counts.select("data_status", "rows", (F.col("rows") / total).alias("share"))
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def tick_indicator_rows(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:
     """Per-tick indicators of one run, as stored in the metrics table."""
     return metrics_table(indicators_of(staged_run_ticks(spark, root, run)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import quality as qa
+from tidemark.operators import serving as serving_ops
 from tidemark.operators.dedup import dedup_ticks
 from tidemark.operators.freshness import ts_literal
 from tidemark.operators.indicators import tick_indicators
@@ -70,3 +71,10 @@ def indicator_series(spark: SparkSession, root: str, asset: str = ASSET,
     return rows.filter(F.col("event_time") >= ts_literal(start)).select(
         "event_time", "price", "sma", "volatility"
     )
+
+
+def ohlc_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Open, high, low and close price per asset and minute of the
+    deduplicated lake, for candlestick panels."""
+    quotes = unique_quotes(TableRoot(spark, root).lake_ticks)
+    return serving_ops.ohlc_per_minute(quotes.withColumnRenamed("current_price", "price"))

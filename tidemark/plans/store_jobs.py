@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators.dedup import first_per_key
+from tidemark.operators.freshness import ts_literal
 from tidemark.operators.indicators import latest_per_key, tick_indicators
 from tidemark.operators.ranking import top_gainers, top_losers
 from tidemark.operators.tables import events_table, latest_table, metadata_table, metrics_table
@@ -163,7 +164,7 @@ def current_leaderboard(spark: SparkSession, root: str, schedule: Schedule = Sch
 
 
 def quotes_as_events(quotes: DataFrame, at=BACKFILL_AT) -> DataFrame:
-    from tidemark.operators.freshness import ts_literal
+    """Lake quotes as event rows stamped with one ingestion time."""
     return quotes.select(
         "event_id", "event_time", "producer_time", "producer_id", "id", "symbol",
         F.col("current_price").alias("price"), ts_literal(at).alias("ingestion_time"),
