@@ -55,6 +55,21 @@ def test_stored_dataset_merge_rewrites_touched_partitions_only(spark):
     assert sorted(kv(ds.read()), key=repr) == sorted([("a", 10), ("b", 2), ("c", 30), (None, 3)], key=repr)
     ds.merge(spark.createDataFrame([("a", 10, d1), ("c", 30, d1)], schema))
     assert ds.read().count() == 4
-    fresh = ds.insert_if_absent(spark.createDataFrame([("a", 99, d1), ("d", 4, d2)], schema))
-    assert kv(fresh) == [("d", 4)]
-    assert ds.read().count() == 5
+    added = ds.insert_if_absent(spark.createDataFrame([("a", 99, d1), ("d", 4, d2)], schema))
+    assert added == 1
+    assert ("d", 4) in kv(ds.read()) and ds.read().count() == 5
+
+
+def test_serving_tables_are_created_once_with_their_schemas(spark, sf0001):
+    from tidemark import schemas as sc
+    from tidemark.plans.store_jobs import ServingStore, ensure_serving_tables
+    root = fresh_folder(spark, "test-serving")
+    listing = {r["table"]: r for r in ensure_serving_tables(spark, sf0001, root).collect()}
+    assert set(listing) == {"lake_ticks", "bronze_ticks", "events", "event_metadata", "metrics",
+                            "latest_snapshot", "top_gainers", "top_losers"}
+    assert listing["bronze_ticks"]["partition_by"] == "event_date" and listing["events"]["key"] == "id, event_time"
+    store = ServingStore(spark, root)
+    assert store.events.read().schema.names == sc.columns(sc.EVENTS)
+    store.events.append(spark.createDataFrame([], sc.EVENTS))
+    ensure_serving_tables(spark, sf0001, root)
+    assert store.events.read().count() == 0 and store.lake.read().schema.names == list(sc.LAKE_COLUMNS)

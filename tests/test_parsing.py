@@ -106,3 +106,40 @@ def test_response_explosion(spark):
     assert quotes[1]["last_updated"] == "2024-01-01T00:00:00Z"
     counts = {r["poll_id"]: r["n"] for r in df.select("poll_id", quotes_per_body(F.col("body")).alias("n")).collect()}
     assert counts == {1: 2, 2: 0, 3: 0, 4: 0, 5: 0}
+
+
+def test_field_profile_counts_presence_nulls_and_wrong_types(spark):
+    from tidemark.functions.json import json_object
+    from tidemark.operators.parsing import field_profile
+    payloads = [
+        json.dumps(MESSAGE),
+        json.dumps({**MESSAGE, "current_price": "n/a", "extra": None, "event_id": None}),
+        json.dumps({"id": 5, "extra": {"big": "x" * 100}}),
+        "not json",
+    ]
+    df = spark.createDataFrame([(p, i) for i, p in enumerate(payloads)], "text string, n int")
+    objects = df.select(F.col("n").cast("string").alias("_rec"), json_object(F.col("text")).alias("_msg")).filter(
+        F.col("_msg").isNotNull())
+    got = {r["field"]: (r["known"], r["present"], r["nulls"], r["mistyped"], r["records"])
+           for r in field_profile(objects).collect()}
+    assert got["event_id"] == (True, 2, 1, 0, 3)
+    assert got["current_price"] == (True, 2, 0, 1, 3)
+    assert got["id"] == (True, 3, 0, 1, 3)
+    assert got["extra"] == (False, 2, 1, 1, 3)
+    assert got["total_volume"] == (True, 2, 0, 0, 3)
+
+
+def test_responses_become_lake_rows_with_stable_ids(spark):
+    from tidemark.operators.messages import lake_rows_from_quotes
+    body = json.dumps([{"id": "x", "last_updated": "2024-01-01T00:00:00.500Z", "current_price": 2},
+                       {"id": "y", "last_updated": "2024-01-01"}])
+    df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 0, 1, tzinfo=UTC), 200, body)],
+                               "poll_id bigint, fetched_at timestamp, status_code int, body string")
+    rows = lake_rows_from_quotes(quote_elements(df)).orderBy("position").collect()
+    assert rows[0]["event_time"] == dt.datetime(2024, 1, 1, 0, 0, 0, 500000)
+    assert rows[0]["event_date"] == dt.date(2024, 1, 1) and rows[0]["current_price"] == 2.0
+    assert rows[1]["event_time"] is None and rows[1]["event_date"] is None
+    assert rows[0]["kafka_timestamp"] is None and rows[0]["producer_id"] == "price-poller-v1"
+    again = lake_rows_from_quotes(quote_elements(df)).orderBy("position").collect()
+    assert [r["event_id"] for r in rows] == [r["event_id"] for r in again]
+    assert rows[0]["event_id"] != rows[1]["event_id"]

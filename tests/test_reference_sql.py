@@ -4,7 +4,7 @@ small tables with nulls, repeated rows and repeated keys."""
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same, duck
+from support import assert_same, duck
 
 from tidemark.plans import (
     analytics,

@@ -34,17 +34,24 @@ INDICATOR_COLUMNS = (
 
 def _slice_series(df: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
     """Add ``_t`` (order in microseconds), ``_s`` (slice number within the
-    series, 0 for series below ``slice_rows``) and ``_k`` (slice count)."""
+    series, 0 for series of at most ``slice_rows`` rows) and ``_k`` (slice
+    count, 1 for those).
+
+    Only series longer than ``slice_rows`` are cut, and there are at most
+    ``rows / slice_rows`` of them, so their bounds form a table small enough
+    to broadcast whatever the data size; no row is shuffled to learn its
+    slice.
+    """
     timed = df.withColumn("_t", F.unix_micros("event_time"))
-    stats = timed.groupBy(*keys).agg(
+    long_series = timed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1"),
-    ).withColumn("_k", F.ceil(F.col("_n") / F.lit(slice_rows)).cast("bigint"))
-    # Runtime statistics decide the join: a broadcast of the per-series
-    # counts when they are small, otherwise a shuffle join with skew splits.
-    joined = timed.join(stats, list(keys))
+    ).filter(F.col("_n") > slice_rows).withColumn(
+        "_k", F.ceil(F.col("_n") / F.lit(slice_rows)).cast("bigint")
+    )
+    joined = timed.join(F.broadcast(long_series), list(keys), "left")
     span = (F.col("_t1") - F.col("_t0") + F.lit(1)).cast("double")
     slot = F.floor((F.col("_t") - F.col("_t0")).cast("double") / span * F.col("_k"))
-    return joined.withColumn(
+    return joined.withColumn("_k", F.coalesce("_k", F.lit(1)).cast("bigint")).withColumn(
         "_s", F.when(F.col("_k") <= 1, F.lit(0)).otherwise(F.least(slot, F.col("_k") - 1)).cast("bigint")
     ).drop("_n", "_t0", "_t1")
 

@@ -1,4 +1,5 @@
--- Rows, assets and time span per date partition of the lake.
+-- Rows, assets and time span per date partition of the lake; no span for the unknown date.
 SELECT event_date, count(*) AS "rows", count(DISTINCT id) AS assets,
-       min(event_time) AS first_event, max(event_time) AS last_event
+       CASE WHEN event_date IS NOT NULL THEN min(event_time) END AS first_event,
+       CASE WHEN event_date IS NOT NULL THEN max(event_time) END AS last_event
 FROM lake_ticks GROUP BY event_date

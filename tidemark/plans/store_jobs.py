@@ -19,7 +19,7 @@ from tidemark.plans.clock import BACKFILL_AT, RunSettings, Schedule
 from tidemark.plans.lake import unique_quotes
 from tidemark.plans.schedule import current_leaderboard_of, leaderboard_rankings
 from tidemark.session import fresh_folder
-from tidemark.sources.store import Dataset
+from tidemark.sources.store import Dataset, remove_staged
 from tidemark.sources.tables import TableRoot
 
 STAGES = ("read", "null_id", "dedup", "kept", "events_new", "metadata", "latest", "gainers", "losers")
@@ -113,9 +113,10 @@ def run_analytics(lake: DataFrame, store: ServingStore, run: RunSettings = RunSe
     counts = dict.fromkeys(STAGES, 0)
     if seen["read"]:
         store.ensure()
-        graded = _stage(spark, an.graded_ticks(lake, run))
+        staging: list[str] = []
+        graded = _stage(spark, an.graded_ticks(lake, run), staging)
         kept = graded.filter(F.col("data_status") != "too_late")
-        indicators = _stage(spark, tick_indicators(kept))
+        indicators = _stage(spark, tick_indicators(kept), staging)
         snapshot = latest_table(latest_per_key(indicators))
         gainers, losers = top_gainers(snapshot, run.as_of), top_losers(snapshot, run.as_of)
         metadata = metadata_table(kept)
@@ -127,14 +128,16 @@ def run_analytics(lake: DataFrame, store: ServingStore, run: RunSettings = RunSe
         store.losers.insert_if_absent(losers)
         counts.update(
             read=seen["read"], null_id=seen["null_id"], dedup=graded.count(), kept=kept.count(),
-            events_new=new_events.count(), metadata=metadata.count(),
+            events_new=new_events, metadata=metadata.count(),
             latest=store.latest.read().count(), gainers=gainers.count(), losers=losers.count(),
         )
+        remove_staged(spark, staging)
     return spark.createDataFrame([(s, int(counts[s])) for s in STAGES], "stage string, rows bigint")
 
 
-def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
+def _stage(spark: SparkSession, df: DataFrame, staging: list[str]) -> DataFrame:
     folder = fresh_folder(spark, "run")
+    staging.append(folder)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 

@@ -20,13 +20,24 @@ from tidemark.session import fresh_folder
 from tidemark.sources.writers import append_partitioned, replace_dataset
 
 
+def _filesystem(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _filesystem(spark, path)
     return fs.exists(hadoop_path)
 
 
+def remove_staged(spark: SparkSession, folders: list[str]) -> None:
+    """Delete stage folders this process created for a write that is done."""
+    for folder in folders:
+        fs, hadoop_path = _filesystem(spark, folder)
+        fs.delete(hadoop_path, True)
+    folders.clear()
+
+
 @dataclass(frozen=True)
 class Dataset:
     """One stored table: its path, schema, key and partition column."""
@@ -53,11 +64,11 @@ class Dataset:
     def append(self, rows: DataFrame) -> None:
         append_partitioned(rows.select(*[f.name for f in self.schema.fields]), self.path, self.partition_by)
 
-    def insert_if_absent(self, incoming: DataFrame, bounds: Sequence[str] = ()) -> DataFrame:
+    def insert_if_absent(self, incoming: DataFrame, bounds: Sequence[str] = ()) -> int:
         """Append the incoming rows whose key is not stored yet and return
-        them. ``bounds`` names key columns (times) whose incoming range
-        limits which stored rows are compared, so that a long history is not
-        scanned whole for every batch."""
+        how many there were. ``bounds`` names key columns (times) whose
+        incoming range limits which stored rows are compared, so that a long
+        history is not scanned whole for every batch."""
         stored = self.read()
         if bounds:
             lows_highs = incoming.agg(
@@ -66,16 +77,20 @@ class Dataset:
             for c in bounds:
                 lo, hi = lows_highs[f"lo_{c}"], lows_highs[f"hi_{c}"]
                 if lo is None:
-                    return incoming.limit(0)
+                    return 0
                 stored = stored.filter(F.col(c).between(lo, hi))
-        fresh = keyed.new_keys(stored, incoming, self.keys)
-        staged = self._stage(fresh)
+        staging: list[str] = []
+        staged = self._stage(keyed.new_keys(stored, incoming, self.keys), staging)
         self.append(staged)
-        return staged
+        added = staged.count()
+        remove_staged(self.spark, staging)
+        return added
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, keeping the table's schema."""
-        replace_dataset(self._stage(rows), self.path, self.partition_by)
+        staging: list[str] = []
+        replace_dataset(self._stage(rows, staging), self.path, self.partition_by)
+        remove_staged(self.spark, staging)
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert on the key, rewriting only the partitions that hold a
@@ -86,7 +101,8 @@ class Dataset:
         if part is None:
             self.replace(keyed.merge_upsert(stored, updates, self.keys))
             return
-        updates = self._stage(updates)
+        staging: list[str] = []
+        updates = self._stage(updates, staging)
         hit = stored.join(updates.select(*self.keys), list(self.keys), "left_semi").select(part)
         # One value per touched partition (a date), so the list is small; as
         # a literal filter it prunes the partitions that are read back.
@@ -95,13 +111,16 @@ class Dataset:
         if None in touched:
             wanted = wanted | F.col(part).isNull()
         affected = stored.filter(wanted)
-        merged = self._stage(keyed.merge_upsert(affected, updates, self.keys))
+        merged = self._stage(keyed.merge_upsert(affected, updates, self.keys), staging)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path))
+        remove_staged(self.spark, staging)
 
-    def _stage(self, rows: DataFrame) -> DataFrame:
+    def _stage(self, rows: DataFrame, staging: list[str]) -> DataFrame:
         """Materialise rows in a fresh folder, so that a write never reads
-        the files it replaces and a retried task recomputes nothing."""
+        the files it replaces and a retried task recomputes nothing; the
+        folder is recorded in ``staging`` for removal once the write is done."""
         folder = fresh_folder(self.spark, "stage")
+        staging.append(folder)
         rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
