@@ -53,6 +53,8 @@ JOBS = {
     "indicator_backfill": lake.indicator_backfill,
     "indicator_series": lake.indicator_series,
     "ohlc_per_minute": lake.ohlc_per_minute,
+    "producer_skew_profile": lake.producer_skew_profile,
+    "asset_symbol_variants": lake.asset_symbol_variants,
     "parse_tick_records": ingest.parse_tick_records,
     "unparsed_tick_records": ingest.unparsed_tick_records,
     "redelivery_report": ingest.redelivery_report,

@@ -158,3 +158,40 @@ def lateness_profile(behind: DataFrame) -> DataFrame:
     return counts.withColumn(
         "share", F.col("records") / F.sum("records").over(Window.partitionBy())
     )
+
+
+STALE_SEC = 600
+
+
+def producer_skew(lake: DataFrame, stale_sec: int = STALE_SEC) -> DataFrame:
+    """Per producer, how far send times lead quote times: rows, rows sent
+    before their quote time (clock skew), rows sent more than ``stale_sec``
+    after it (stale quotes), and the smallest, mean and largest lead in
+    seconds. Plain aggregates, combined map-side, so one busy producer is
+    spread over all tasks."""
+    rows = lake.filter(
+        F.col("producer_id").isNotNull() & F.col("event_time").isNotNull() & F.col("producer_time").isNotNull()
+    )
+    lead = (F.unix_micros("producer_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    return rows.withColumn("_lead", lead).groupBy("producer_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("_lead") < 0, 1)).alias("ahead"),
+        F.count(F.when(F.col("_lead") > stale_sec, 1)).alias("stale"),
+        F.min("_lead").alias("min_lead_sec"),
+        F.avg("_lead").alias("avg_lead_sec"),
+        F.max("_lead").alias("max_lead_sec"),
+    )
+
+
+def symbol_variants(lake: DataFrame) -> DataFrame:
+    """Per asset id, how many distinct symbol texts it was quoted with, and
+    how many remain once outer blanks are removed and case is folded; more
+    texts than cleaned forms means formatting noise, more cleaned forms than
+    one a real conflict."""
+    rows = lake.filter(F.col("id").isNotNull() & F.col("symbol").isNotNull())
+    cleaned = F.lower(F.regexp_replace("symbol", r"^\s+|\s+$", ""))
+    return rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("symbol").alias("symbols"),
+        F.count_distinct(cleaned).alias("cleaned_symbols"),
+    )

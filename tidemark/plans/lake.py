@@ -78,3 +78,11 @@ def ohlc_per_minute(spark: SparkSession, root: str) -> DataFrame:
     deduplicated lake, for candlestick panels."""
     quotes = unique_quotes(TableRoot(spark, root).lake_ticks)
     return serving_ops.ohlc_per_minute(quotes.withColumnRenamed("current_price", "price"))
+
+
+def producer_skew_profile(spark: SparkSession, root: str) -> DataFrame:
+    return qa.producer_skew(TableRoot(spark, root).lake_ticks)
+
+
+def asset_symbol_variants(spark: SparkSession, root: str) -> DataFrame:
+    return qa.symbol_variants(TableRoot(spark, root).lake_ticks)
