@@ -65,7 +65,7 @@ def test_half_rounds_away_from_zero_on_shortest_decimal(spark):
 
 
 def plain_indicators(df):
-    """The same indicators with one window per series, as a reference."""
+    """The same indicators with one plain window per series, to compare with."""
     w = Window.partitionBy("id").orderBy("event_time")
     f = w.rowsBetween(-4, 0)
     p = F.col("price")

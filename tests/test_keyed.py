@@ -68,6 +68,8 @@ def test_serving_tables_are_created_once_with_their_schemas(spark, sf0001):
     assert set(listing) == {"lake_ticks", "bronze_ticks", "events", "event_metadata", "metrics",
                             "latest_snapshot", "top_gainers", "top_losers"}
     assert listing["bronze_ticks"]["partition_by"] == "event_date" and listing["events"]["key"] == "id, event_time"
+    assert listing["lake_ticks"]["stored_schema_matches"] and listing["events"]["stored_schema_matches"]
+    assert listing["lake_ticks"]["stored_rows"] > 0 and listing["metrics"]["stored_rows"] is None
     store = ServingStore(spark, root)
     assert store.events.read().schema.names == sc.columns(sc.EVENTS)
     store.events.append(spark.createDataFrame([], sc.EVENTS))

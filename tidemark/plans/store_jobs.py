@@ -81,16 +81,33 @@ class ServingStore:
         return self
 
 
+# Tables of a table root that hold the content of a serving-store table.
+STORED_AS = {"lake_ticks": "lake_ticks", "bronze_ticks": "bronze_ticks", "events": "event_history"}
+
+
 def ensure_serving_tables(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    """Create the lake, bronze and serving tables unless they exist and list
-    them with their columns, keys and partitioning."""
+    """Create the lake, bronze and serving tables unless they exist, and list
+    them with their columns, keys and partitioning. For the tables that
+    ``root`` already holds (lake, bronze, events), also report whether their
+    columns and types are the declared ones, and how many rows they hold."""
     store = ServingStore(spark, store_root or fresh_folder(spark, "serving")).ensure()
-    rows = [
-        (name, t.path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in t.schema.fields),
-         ", ".join(t.keys), t.partition_by)
-        for name, t in store.tables().items()
-    ]
-    return spark.createDataFrame(rows, "table string, path string, columns string, key string, partition_by string")
+    tables = TableRoot(spark, root)
+    rows = []
+    for name, t in store.tables().items():
+        matches, count = None, None
+        if name in STORED_AS:
+            given = tables.read(STORED_AS[name])
+            declared = [(f.name, f.dataType) for f in t.schema.fields]
+            matches = [(f.name, f.dataType) for f in given.schema.fields] == declared
+            count = given.count()
+        rows.append((
+            name, t.path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in t.schema.fields),
+            ", ".join(t.keys), t.partition_by, matches, count,
+        ))
+    return spark.createDataFrame(
+        rows, "table string, path string, columns string, key string, partition_by string, "
+              "stored_schema_matches boolean, stored_rows bigint",
+    )
 
 
 def run_analytics(lake: DataFrame, store: ServingStore, run: RunSettings = RunSettings()) -> DataFrame:
