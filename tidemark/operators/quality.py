@@ -40,14 +40,17 @@ def offset_gaps(lake: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     windowed whole: gaps inside a block of offsets come from a window over
     that block, and gaps between blocks from one (min, max) row per block.
     """
-    offsets = lake.select("partition", "offset").distinct().withColumn(
-        "_block", F.floor(F.col("offset") / F.lit(block))
-    )
+    # One shuffle serves both steps: rows are hash-partitioned by (partition,
+    # block), which clusters every (partition, block, offset) group for the
+    # distinct and every block for its window.
+    offsets = lake.select(
+        "partition", "offset", F.floor(F.col("offset") / F.lit(block)).alias("_block")
+    ).repartition("partition", "_block").distinct()
     within = Window.partitionBy("partition", "_block").orderBy("offset")
-    inner = offsets.withColumn("_next", F.lead("offset").over(within)).filter(
-        F.col("_next") - F.col("offset") > 1
-    ).select("partition", "offset", "_next")
-    blocks = offsets.groupBy("partition", "_block").agg(
+    windowed = offsets.withColumn("_next", F.lead("offset").over(within))
+    inner = windowed.filter(F.col("_next") - F.col("offset") > 1).select("partition", "offset", "_next")
+    # Already partitioned by (partition, block): the block bounds need no shuffle.
+    blocks = windowed.groupBy("partition", "_block").agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
     )
     across = blocks.withColumn(
