@@ -75,3 +75,13 @@ def test_serving_tables_are_created_once_with_their_schemas(spark, sf0001):
     store.events.append(spark.createDataFrame([], sc.EVENTS))
     ensure_serving_tables(spark, sf0001, root)
     assert store.events.read().count() == 0 and store.lake.read().schema.names == list(sc.LAKE_COLUMNS)
+
+
+def test_catalog_table_is_created_once(spark):
+    from tidemark import schemas as sc
+    from tidemark.sources.writers import ensure_table
+    location = fresh_folder(spark, "test-catalog")
+    ensure_table(spark, "tidemark_test_latest", sc.LATEST, location)
+    ensure_table(spark, "tidemark_test_latest", sc.LATEST, location)
+    assert spark.table("tidemark_test_latest").schema.names == sc.columns(sc.LATEST)
+    spark.sql("DROP TABLE tidemark_test_latest")

@@ -87,3 +87,30 @@ def test_matches_definition(spark, sf001, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_definition_on_odd_rows(spark, odd, name):
     assert_same(JOBS[name](spark, odd), duck(odd, reference_sql(name)))
+
+
+@pytest.mark.parametrize("slice_rows", [13, 200])
+def test_whole_lake_indicators_with_the_busy_asset_sliced(spark, sf001, slice_rows):
+    from pyspark.sql import functions as F
+
+    from tidemark import schemas
+    from tidemark.operators.indicators import tick_indicators
+    from tidemark.sources.tables import TableRoot
+
+    quotes = lake.unique_quotes(TableRoot(spark, sf001).lake_ticks)
+    ticks = quotes.select("id", "event_time", F.col("current_price").alias("price"))
+    sliced = tick_indicators(ticks, slice_rows=slice_rows).select(*schemas.columns(schemas.METRICS))
+    assert_same(sliced, duck(sf001, reference_sql("indicator_backfill")))
+
+
+def test_scheduled_indicators_with_runs_sliced(spark, sf001):
+    from tidemark import schemas
+    from tidemark.operators.dedup import first_per_key
+    from tidemark.operators.indicators import tick_indicators
+    from pyspark.sql import functions as F
+
+    ticks = schedule._ticks(spark, sf001, schedule.Schedule())
+    sliced = tick_indicators(ticks, keys=(schedule.RUN, "id"), slice_rows=9)
+    first = first_per_key(sliced, ["id", "event_time"], [F.col(schedule.RUN).asc()])
+    assert_same(first.select(*schemas.columns(schemas.METRICS)),
+                duck(sf001, reference_sql("scheduled_metrics_history")))
