@@ -44,6 +44,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def newest_version(df: DataFrame, keys: Sequence[str] = QUOTE_KEY, version: str = "processing_time") -> DataFrame:
+def newest_version(df: DataFrame, keys: Sequence[str] = QUOTE_KEY,
+                   version: str = "processing_time") -> DataFrame:
     """Keep the most recently processed row of each key."""
     return first_per_key(df, keys, [F.col(version).desc_nulls_last()])

@@ -130,7 +130,8 @@ def flag_latest(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "even
     ).drop("_newest")
 
 
-def lagged_prices(df: DataFrame, offsets: dict[str, int] | None = None, keys: Sequence[str] = ("id",)) -> DataFrame:
+def lagged_prices(df: DataFrame, offsets: dict[str, int] | None = None,
+                  keys: Sequence[str] = ("id",)) -> DataFrame:
     """The price a given number of rows back, one column per entry of
     ``offsets`` (default ``price_1min_ago``: 2, ``price_5min_ago``: 10)."""
     offsets = offsets or {"price_1min_ago": SHORT_ROWS, "price_5min_ago": LONG_ROWS}

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions.json import json_number, json_object, json_text, json_type, utf8_text, with_json_object
+from tidemark.functions.json import (
+    json_number,
+    json_object,
+    json_text,
+    json_type,
+    utf8_text,
+    with_json_object,
+)
 from tidemark.functions.json import is_json_number
 from tidemark.functions.time import iso_timestamp
 

@@ -173,7 +173,9 @@ def producer_skew(lake: DataFrame, stale_sec: int = STALE_SEC) -> DataFrame:
     seconds. Plain aggregates, combined map-side, so one busy producer is
     spread over all tasks."""
     rows = lake.filter(
-        F.col("producer_id").isNotNull() & F.col("event_time").isNotNull() & F.col("producer_time").isNotNull()
+        F.col("producer_id").isNotNull()
+        & F.col("event_time").isNotNull()
+        & F.col("producer_time").isNotNull()
     )
     lead = (F.unix_micros("producer_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return rows.withColumn("_lead", lead).groupBy("producer_id").agg(

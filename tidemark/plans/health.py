@@ -4,7 +4,6 @@ scraped metric samples, as the monitoring panels show them."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import telemetry as tm
 from tidemark.sources.tables import TableRoot

@@ -59,7 +59,9 @@ def runs_reading(lake: DataFrame, schedule: Schedule, kept_only: bool = True) ->
     # A row read by no run pairs with nothing (``sequence`` would count down).
     paired = rows.filter(first <= last).withColumn(
         RUN, F.explode(F.sequence(first.cast("int"), last.cast("int")))
-    ).withColumn("as_of", F.timestamp_micros(F.lit(start) + F.col(RUN).cast("bigint") * F.lit(step).cast("bigint")))
+    )
+    run_start = F.lit(start) + F.col(RUN).cast("bigint") * F.lit(step).cast("bigint")
+    paired = paired.withColumn("as_of", F.timestamp_micros(run_start))
     # exact bounds, whatever the rounding above
     return paired.filter(
         (F.col("kafka_timestamp") <= F.col("as_of"))
