@@ -112,7 +112,8 @@ def ensure_serving_tables(spark: SparkSession, root: str, store_root: str | None
 
 def run_analytics(lake: DataFrame, store: ServingStore, run: RunSettings = RunSettings()) -> DataFrame:
     """One scheduled run: grade and index the lookback, write the six serving
-    outputs, and return the row count of every stage.
+    outputs, and return the row count of every stage. ``store`` is a
+    ``ServingStore`` of Parquet datasets or a ``JdbcServingStore``.
 
     The graded ticks are staged once, so the counts and the six writes read
     them without recomputing the scan, the deduplication or the windows.
