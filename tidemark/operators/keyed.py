@@ -19,7 +19,10 @@ def new_keys(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
     """Incoming rows whose key the target lacks. With ``order``, a key the
     batch itself repeats keeps only its first row in that order."""
     rows = first_per_key(incoming, keys, order) if order else incoming
-    return rows.join(target.select(*keys), list(keys), "left_anti")
+    # stored rows with a null key match nothing; leaving them out keeps them
+    # from all hashing to one task
+    stored = target.filter(has_keys(keys)).select(*keys)
+    return rows.join(stored, list(keys), "left_anti")
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
@@ -28,32 +31,41 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, keys: Sequence[str]
     return target.unionByName(new_keys(target, incoming, keys, order))
 
 
+def has_keys(keys: Sequence[str]) -> Column:
+    """True when every key column is set."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
 def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every target row whose key equals an update's takes all of that
     update's columns; updates matching nothing are inserted once; other rows,
     and rows with a null key, stay as they are. ``updates`` must hold at most
-    one row per non-null key."""
+    one row per non-null key.
+
+    Rows with a null key can never match, so they bypass the key joins; a
+    hash on a null key would otherwise send all of them to one task.
+    """
     cols = target.columns
     incoming = updates.select(*cols)
-    tagged = incoming.select(*[F.col(c).alias(f"_u_{c}") for c in cols]).withColumn("_hit", F.lit(True))
+    keyed_target, unkeyed_target = target.filter(has_keys(keys)), target.filter(~has_keys(keys))
+    keyed_updates, unkeyed_updates = incoming.filter(has_keys(keys)), incoming.filter(~has_keys(keys))
+    tagged = keyed_updates.select(*[F.col(c).alias(f"_u_{c}") for c in cols]).withColumn("_hit", F.lit(True))
     cond = [F.col(k) == F.col(f"_u_{k}") for k in keys]
-    joined = target.join(tagged, cond, "left")
-    replaced = joined.select(*[
+    replaced = keyed_target.join(tagged, cond, "left").select(*[
         F.when(F.col("_hit"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) for c in cols
     ])
-    has_key = F.lit(True)
-    for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
-    inserted = incoming.filter(has_key).join(target.select(*keys), list(keys), "left_anti")
-    # A null key never matches, so such an update is inserted, unless an
-    # identical row is stored already: applying the same updates twice
-    # changes nothing.
-    stored = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
+    inserted = keyed_updates.join(keyed_target.select(*keys), list(keys), "left_anti")
+    # A null-key update is inserted unless an identical row is stored
+    # already, so applying the same updates twice changes nothing.
+    stored = unkeyed_target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
     same = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in cols]
-    unkeyed = incoming.filter(~has_key).join(stored, same, "left_anti")
-    return replaced.unionByName(inserted).unionByName(unkeyed)
+    fresh_unkeyed = unkeyed_updates.join(stored, same, "left_anti")
+    return replaced.unionByName(unkeyed_target).unionByName(inserted).unionByName(fresh_unkeyed)
 
 
 def latest_update_per_key(updates: DataFrame, keys: Sequence[str], version: Sequence[Column]) -> DataFrame:
     """One update per non-null key, the newest by ``version``."""
-    return first_per_key(updates.filter(F.coalesce(*[F.col(k).isNotNull() for k in keys])), keys, version)
+    return first_per_key(updates.filter(has_keys(keys)), keys, version)

@@ -103,7 +103,8 @@ class Dataset:
             return
         staging: list[str] = []
         updates = self._stage(updates, staging)
-        hit = stored.join(updates.select(*self.keys), list(self.keys), "left_semi").select(part)
+        keyed_rows = stored.filter(keyed.has_keys(self.keys))
+        hit = keyed_rows.join(updates.select(*self.keys), list(self.keys), "left_semi").select(part)
         # One value per touched partition (a date), so the list is small; as
         # a literal filter it prunes the partitions that are read back.
         touched = [r[0] for r in hit.unionByName(updates.select(part)).distinct().collect()]
