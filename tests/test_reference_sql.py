@@ -55,6 +55,7 @@ JOBS = {
     "ohlc_per_minute": lake.ohlc_per_minute,
     "producer_skew_profile": lake.producer_skew_profile,
     "asset_symbol_variants": lake.asset_symbol_variants,
+    "bronze_merge_plan": lake.bronze_merge_plan,
     "parse_tick_records": ingest.parse_tick_records,
     "tick_field_profile": ingest.tick_field_profile,
     "unparsed_tick_records": ingest.unparsed_tick_records,

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark import schemas
+
 QUOTE_KEY = ("id", "event_time")
 
 
@@ -48,3 +50,14 @@ def newest_version(df: DataFrame, keys: Sequence[str] = QUOTE_KEY,
                    version: str = "processing_time") -> DataFrame:
     """Keep the most recently processed row of each key."""
     return first_per_key(df, keys, [F.col(version).desc_nulls_last()])
+
+
+def newest_records(rows: DataFrame) -> DataFrame:
+    """One record per non-null event id: the latest record time, then the
+    highest partition, then the highest offset; all lake columns."""
+    from tidemark import schemas
+
+    keyed = rows.filter(F.col("event_id").isNotNull())
+    return first_per_key(keyed, ["event_id"], [
+        F.col("kafka_timestamp").desc(), F.col("partition").desc(), F.col("offset").desc(),
+    ]).select(*schemas.LAKE_COLUMNS)

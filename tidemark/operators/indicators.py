@@ -92,6 +92,10 @@ def tick_indicators(
     places, null for a null or zero base. ``sma``/``volatility``: mean and
     sample standard deviation of the non-null prices among this row and the
     ``frame_rows - 1`` before it, unrounded.
+
+    ``ticks`` needs ``event_time`` and ``price`` beside ``keys``; it is read
+    three times (counts, slices, tails), so an input that is costly to
+    recompute should be staged first.
     """
     depth = max(short_rows, long_rows, frame_rows - 1)
     original = ticks.columns

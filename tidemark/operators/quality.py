@@ -200,3 +200,32 @@ def symbol_variants(lake: DataFrame) -> DataFrame:
         F.count_distinct("symbol").alias("symbols"),
         F.count_distinct(cleaned).alias("cleaned_symbols"),
     )
+
+
+def merge_plan(bronze: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per date partition, what an upsert of ``updates`` into ``bronze`` on
+    ``event_id`` would do: bronze rows there, rows replaced, updates dated
+    there, updates inserted, and whether the partition is rewritten (it
+    holds a replaced row or receives an update). A null date is its own
+    partition. Only one row per partition meets in the final join."""
+    keyed_bronze = bronze.filter(F.col("event_id").isNotNull())
+    ids = updates.select("event_id")
+    per_bronze = bronze.groupBy("event_date").agg(F.count(F.lit(1)).alias("bronze_rows"))
+    replaced = keyed_bronze.join(ids, "event_id", "left_semi").groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("replaced_rows"))
+    per_update = updates.groupBy("event_date").agg(F.count(F.lit(1)).alias("update_rows"))
+    inserted = updates.join(keyed_bronze.select("event_id"), "event_id", "left_anti").groupBy(
+        "event_date").agg(F.count(F.lit(1)).alias("inserted_rows"))
+    dates = (per_bronze.select("event_date").unionByName(per_update.select("event_date"))
+             .distinct())
+
+    def attach(left: DataFrame, right: DataFrame) -> DataFrame:
+        other = right.withColumnRenamed("event_date", "_d")
+        return left.join(other, F.col("event_date").eqNullSafe(F.col("_d")), "left").drop("_d")
+
+    plan = attach(attach(attach(attach(dates, per_bronze), replaced), per_update), inserted)
+    counts = ["bronze_rows", "replaced_rows", "update_rows", "inserted_rows"]
+    plan = plan.fillna(0, subset=counts)
+    return plan.withColumn(
+        "rewritten", (F.col("replaced_rows") > 0) | (F.col("update_rows") > 0)
+    ).select("event_date", *counts, "rewritten")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.operators import quality as qa
 from tidemark.operators import serving as serving_ops
-from tidemark.operators.dedup import dedup_ticks
+from tidemark.operators.dedup import dedup_ticks, newest_records
 from tidemark.operators.freshness import ts_literal
 from tidemark.operators.indicators import tick_indicators
 from tidemark.plans.serving import ASSET, RANGE_END, RANGE_START
@@ -86,3 +86,10 @@ def producer_skew_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def asset_symbol_variants(spark: SparkSession, root: str) -> DataFrame:
     return qa.symbol_variants(TableRoot(spark, root).lake_ticks)
+
+
+def bronze_merge_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What merging the lake's newest record per event id into the bronze
+    table would replace, insert and rewrite, per date partition."""
+    tables = TableRoot(spark, root)
+    return qa.merge_plan(tables.bronze_ticks, newest_records(tables.lake_ticks))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators.dedup import first_per_key
+from tidemark.operators.dedup import newest_records
 from tidemark.operators.freshness import ts_literal
 from tidemark.operators.indicators import latest_per_key, tick_indicators
 from tidemark.operators.ranking import top_gainers, top_losers
@@ -200,15 +200,6 @@ def backfill_events(lake: DataFrame, events: Dataset, at=BACKFILL_AT) -> DataFra
     return events.read()
 
 
-def newest_records(lake: DataFrame) -> DataFrame:
-    """One update per event id: the latest record time, then the highest
-    partition, then the highest offset."""
-    rows = lake.filter(F.col("event_id").isNotNull())
-    return first_per_key(rows, ["event_id"], [
-        F.col("kafka_timestamp").desc(), F.col("partition").desc(), F.col("offset").desc(),
-    ]).select(*schemas.LAKE_COLUMNS)
-
-
 def merge_lake_into_bronze(lake: DataFrame, bronze: Dataset) -> DataFrame:
     """Upsert the lake's newest record of every event id into the bronze
     table, rewriting only the date partitions it touches."""
