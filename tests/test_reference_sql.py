@@ -70,6 +70,7 @@ JOBS = {
     "snapshot_after_runs": schedule.snapshot_after_runs,
     "metadata_orphans": schedule.metadata_orphans,
     "stored_freshness_breakdown": schedule.stored_freshness_breakdown,
+    "run_freshness_trend": schedule.run_freshness_trend,
     "leaderboard_history": store_jobs.leaderboard_history,
     "current_leaderboard": store_jobs.current_leaderboard,
 }

@@ -75,9 +75,11 @@ def read_counts(lake: DataFrame, schedule: Schedule) -> DataFrame:
                         kept_only=False).groupBy(RUN, "as_of").agg(F.count(F.lit(1)).alias("read"))
 
 
-def scheduled_ticks(lake: DataFrame, schedule: Schedule) -> DataFrame:
-    """Every run's kept ticks (the run's ``run_ticks``), tagged with ``_run``."""
-    paired = runs_reading(lake.filter(F.col("id").isNotNull()), schedule)
+def scheduled_ticks(lake: DataFrame, schedule: Schedule, keep_too_late: bool = False) -> DataFrame:
+    """Every run's kept ticks (the run's ``run_ticks``), tagged with ``_run``;
+    with ``keep_too_late``, every run's deduplicated ticks, too-late ones
+    included."""
+    paired = runs_reading(lake.filter(F.col("id").isNotNull()), schedule, kept_only=not keep_too_late)
     picked = first_per_key(
         paired.select(
             "event_id", "event_time", "producer_time", "producer_id", "id", "symbol",
@@ -90,7 +92,9 @@ def scheduled_ticks(lake: DataFrame, schedule: Schedule) -> DataFrame:
         "run_id": epoch_seconds(F.col("as_of")),
     })
     graded = fr.classify_freshness(fr.event_delays(stamped), schedule.fresh_sec, schedule.late_sec)
-    return fr.drop_too_late(graded).select(*RUN_TICK_COLUMNS, RUN)
+    if not keep_too_late:
+        graded = fr.drop_too_late(graded)
+    return graded.select(*RUN_TICK_COLUMNS, RUN)
 
 
 def scheduled_indicators(ticks: DataFrame) -> DataFrame:
@@ -195,3 +199,14 @@ def metadata_orphans(spark: SparkSession, root: str, schedule: Schedule = Schedu
 
 def stored_freshness_breakdown(spark: SparkSession, root: str, schedule: Schedule = Schedule()) -> DataFrame:
     return status_shares(metadata_after(_ticks(spark, root, schedule)))
+
+
+def run_freshness_trend(spark: SparkSession, root: str, schedule: Schedule = Schedule()) -> DataFrame:
+    """Per scheduled run that grades any tick: its deduplicated ticks per
+    freshness status, to watch freshness drift from run to run."""
+    graded = scheduled_ticks(TableRoot(spark, root).lake_ticks, schedule, keep_too_late=True)
+    status = F.col("data_status")
+    return graded.groupBy("processing_time").agg(
+        *[F.count(F.when(status == s, 1)).alias(s) for s in fr.STATUSES],
+        F.count(F.lit(1)).alias("ticks"),
+    )
