@@ -22,6 +22,7 @@ PROGRESS = (
 
 
 def progress(spark, latest, processed, polls=2):
+    """Made-up progress records of one batch, polled ``polls`` times."""
     src = ("kafka", None, json.dumps({"t": processed}), json.dumps({"t": latest}), 1, None, None)
     rows = [(T0 + dt.timedelta(seconds=5 * i), "q", "r", "ticks", T0, 0, 1, None, 1.0, {}, [src], [])
             for i in range(polls)]
@@ -52,6 +53,7 @@ def test_metrics_default_to_zero(spark):
 
 
 def samples(spark, readings, metric="c", labels=None):
+    """Made-up scraped samples of one series."""
     labels = labels or {"name": "etl-spark-1", "id": "x"}
     rows = [(metric, labels, T0 + dt.timedelta(seconds=s), v) for s, v in readings]
     return spark.createDataFrame(rows, "metric string, labels map<string,string>, ts timestamp, value double")
