@@ -85,3 +85,14 @@ def test_catalog_table_is_created_once(spark):
     ensure_table(spark, "tidemark_test_latest", sc.LATEST, location)
     assert spark.table("tidemark_test_latest").schema.names == sc.columns(sc.LATEST)
     spark.sql("DROP TABLE tidemark_test_latest")
+
+
+def test_upsert_picks_the_newest_of_repeated_keys(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    d = dt.date(2024, 1, 1)
+    target = spark.createDataFrame([("k1", 1, d)], SCHEMA)
+    updates = spark.createDataFrame([("k1", 5, d), ("k1", 7, d), ("k2", 3, d), ("k2", 2, d)], SCHEMA)
+    merged = merge_upsert(target, updates, ["k"], version=[F.col("v").desc()])
+    assert kv(merged) == [("k1", 7), ("k2", 3)]

@@ -39,17 +39,22 @@ def has_keys(keys: Sequence[str]) -> Column:
     return cond
 
 
-def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str],
+                 version: Sequence[Column] = ()) -> DataFrame:
     """Every target row whose key equals an update's takes all of that
     update's columns; updates matching nothing are inserted once; other rows,
     and rows with a null key, stay as they are. ``updates`` must hold at most
-    one row per non-null key.
+    one row per non-null key, unless ``version`` orders its rows, newest
+    first, and so picks the one that wins.
 
     Rows with a null key can never match, so they bypass the key joins; a
     hash on a null key would otherwise send all of them to one task.
     """
     cols = target.columns
     incoming = updates.select(*cols)
+    if version:
+        incoming = latest_update_per_key(incoming, keys, version).unionByName(
+            incoming.filter(~has_keys(keys)))
     keyed_target, unkeyed_target = target.filter(has_keys(keys)), target.filter(~has_keys(keys))
     keyed_updates, unkeyed_updates = incoming.filter(has_keys(keys)), incoming.filter(~has_keys(keys))
     tagged = keyed_updates.select(*[F.col(c).alias(f"_u_{c}") for c in cols]).withColumn("_hit", F.lit(True))
