@@ -66,6 +66,7 @@ def json_number(variant: Column, field: str) -> Column:
 
 
 def is_json_number(type_name: Column) -> Column:
+    """True for a JSON type name of a number (any integer or decimal width)."""
     return _is_number(type_name)
 
 

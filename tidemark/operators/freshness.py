@@ -25,6 +25,7 @@ def as_instant(value: dt.datetime | str) -> dt.datetime:
 
 
 def ts_literal(value: dt.datetime | str) -> Column:
+    """A timestamp literal of a UTC instant."""
     return F.lit(as_instant(value)).cast("timestamp")
 
 
@@ -84,6 +85,7 @@ def event_delays(df: DataFrame, now: str = "processing_time") -> DataFrame:
 
 
 def freshness_status(lateness: Column, fresh_sec: int = FRESH_SEC, late_sec: int = LATE_SEC) -> Column:
+    """The freshness label of a lateness in seconds."""
     return (
         F.when(lateness <= fresh_sec, F.lit("fresh"))
         .when(lateness <= late_sec, F.lit("late"))
@@ -99,4 +101,5 @@ def classify_freshness(df: DataFrame, fresh_sec: int = FRESH_SEC, late_sec: int
 
 
 def drop_too_late(df: DataFrame) -> DataFrame:
+    """Remove too-late rows; no indicator sees them."""
     return df.filter(F.col("data_status") != "too_late")

@@ -152,15 +152,18 @@ def price_changes(df: DataFrame, scale: int = 2) -> DataFrame:
 
 
 def moving_average(df: DataFrame, n: int = FRAME_ROWS, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """``sma``: mean of the non-null prices among this row and the ``n - 1`` before it."""
     w = Window.partitionBy(*keys).orderBy("event_time").rowsBetween(-(n - 1), 0)
     return df.withColumn("sma", F.avg("price").over(w))
 
 
 def rolling_volatility(df: DataFrame, n: int = FRAME_ROWS, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """``volatility``: sample standard deviation of price levels over the same frame."""
     w = Window.partitionBy(*keys).orderBy("event_time").rowsBetween(-(n - 1), 0)
     return df.withColumn("volatility", F.stddev_samp("price").over(w))
 
 
 def with_rank(df: DataFrame, order: Sequence[Column], partition: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank`` 1, 2, ... in ``order``, optionally per ``partition``."""
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w).cast("int"))

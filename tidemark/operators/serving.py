@@ -34,6 +34,7 @@ def send_to_store_delay(df: DataFrame) -> DataFrame:
 
 
 def latency_per_run(events: DataFrame) -> DataFrame:
+    """Events, mean and largest send-to-store delay per run (ingestion time)."""
     rows = send_to_store_delay(events)
     return rows.groupBy("ingestion_time").agg(
         F.count(F.lit(1)).alias("events"),
@@ -57,6 +58,7 @@ def delay_quantiles_per_run(events: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def health_stats(events: DataFrame) -> DataFrame:
+    """One row: stored events, distinct assets, latest run and its epoch seconds."""
     stats = events.agg(
         F.count(F.lit(1)).alias("event_count"),
         F.count_distinct("id").alias("assets"),
@@ -66,6 +68,7 @@ def health_stats(events: DataFrame) -> DataFrame:
 
 
 def latest_price(events: DataFrame) -> DataFrame:
+    """The newest stored price of every asset."""
     return latest_per_key(events).select("id", "symbol", "price", "event_time", "ingestion_time")
 
 

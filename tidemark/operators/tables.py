@@ -26,8 +26,10 @@ def metadata_table(df: DataFrame) -> DataFrame:
 
 
 def metrics_table(df: DataFrame) -> DataFrame:
+    """Per-tick indicator rows as the metrics table stores them."""
     return df.select(*schemas.columns(schemas.METRICS))
 
 
 def latest_table(df: DataFrame) -> DataFrame:
+    """Snapshot rows as the latest-value table stores them."""
     return df.select(*schemas.columns(schemas.LATEST))

@@ -183,4 +183,5 @@ def last_valid_sample(samples: DataFrame) -> DataFrame:
 
 
 def label_columns(df: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Columns for the named labels of each sample's label map."""
     return [F.col("labels")[n].alias(n) for n in names]

@@ -30,6 +30,7 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the jobs with a SQL definition."""
     return sorted(
         p.name[:-4] for p in resources.files(__name__).iterdir()
         if p.name.endswith(".sql") and not p.name.startswith("_")

@@ -37,14 +37,17 @@ def graded_ticks(lake: DataFrame, run: RunSettings) -> DataFrame:
 
 
 def kept_ticks(lake: DataFrame, run: RunSettings) -> DataFrame:
+    """The run's graded ticks without the too-late ones."""
     return fr.drop_too_late(graded_ticks(lake, run))
 
 
 def indicators_of(ticks: DataFrame) -> DataFrame:
+    """Per-tick indicators over a run's kept ticks."""
     return tick_indicators(ticks)
 
 
 def snapshot_of(indicators: DataFrame) -> DataFrame:
+    """The newest row of each asset, projected onto the snapshot table."""
     return latest_table(latest_per_key(indicators))
 
 
@@ -87,14 +90,17 @@ def latest_snapshot(spark: SparkSession, root: str, run: RunSettings = RunSettin
 
 
 def top_gainers(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:
+    """The five largest five-tick changes among the run's newest ticks."""
     return rank_gainers(latest_snapshot(spark, root, run), run.as_of)
 
 
 def top_losers(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:
+    """The five smallest five-tick changes among the run's newest ticks."""
     return rank_losers(latest_snapshot(spark, root, run), run.as_of)
 
 
 def flag_latest_ticks(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:
+    """Every kept tick with whether it is its asset's newest."""
     return flag_latest(run_ticks(spark, root, run)).select("id", "event_time", "is_latest")
 
 
@@ -104,4 +110,5 @@ def run_event_rows(spark: SparkSession, root: str, run: RunSettings = RunSetting
 
 
 def run_event_metadata(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:
+    """The run's per-event run, delay and status record, one per event id."""
     return metadata_table(run_ticks(spark, root, run))

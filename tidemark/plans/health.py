@@ -14,31 +14,38 @@ def _batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Rates and trigger duration of every micro-batch of the stream queries."""
     return tm.batch_metrics(_batches(spark, root))
 
 
 def partition_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch and topic partition, latest minus processed offset."""
     return tm.partition_lag(_batches(spark, root))
 
 
 def total_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch, the lag summed over its partitions."""
     return tm.total_lag(tm.partition_lag(_batches(spark, root)))
 
 
 def lag_alert_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Each query's current lag per partition and in total, with colour bands."""
     lags = tm.partition_lag(_batches(spark, root))
     return tm.lag_alert_levels(lags, tm.total_lag(lags))
 
 
 def stream_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """One line per run of each stream query: batches, times, rows, restarts."""
     return tm.run_history(_batches(spark, root))
 
 
 def dedup_state_size(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly size, growth and late drops of the stream dedup state."""
     return tm.state_size_by_hour(_batches(spark, root))
 
 
 def topic_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Per-second growth of each topic partition's offset over the trailing minute."""
     samples = tm.clean_samples(
         TableRoot(spark, root).metric_samples, "kafka_topic_partition_current_offset"
     )
@@ -47,6 +54,7 @@ def topic_throughput(spark: SparkSession, root: str) -> DataFrame:
 
 
 def container_cpu_rate(spark: SparkSession, root: str, name_regex: str = ".*spark.*") -> DataFrame:
+    """CPU seconds per second of stream containers over the trailing minute."""
     samples = tm.clean_samples(
         TableRoot(spark, root).metric_samples, "container_cpu_usage_seconds_total", name_regex
     )
@@ -55,6 +63,7 @@ def container_cpu_rate(spark: SparkSession, root: str, name_regex: str = ".*spar
 
 
 def container_memory_last(spark: SparkSession, root: str, name_regex: str = ".*spark.*") -> DataFrame:
+    """The last valid memory reading of each stream container."""
     samples = tm.clean_samples(
         TableRoot(spark, root).metric_samples, "container_memory_usage_bytes", name_regex
     )
@@ -63,6 +72,7 @@ def container_memory_last(spark: SparkSession, root: str, name_regex: str = ".*s
 
 
 def lag_gauge_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The last valid scraped consumer lag per topic partition."""
     samples = tm.clean_samples(TableRoot(spark, root).metric_samples, "spark_kafka_lag")
     last = tm.last_valid_sample(samples)
     return last.select(*tm.label_columns(last, ["instance", "topic", "partition"]), "ts", "value")

@@ -24,26 +24,32 @@ def unique_quotes(lake: DataFrame) -> DataFrame:
 
 
 def dedup_lake_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """One lake row per asset and quote time over the whole lake."""
     return unique_quotes(TableRoot(spark, root).lake_ticks)
 
 
 def duplicate_quote_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset, rows repeating a quote or a message."""
     return qa.duplicate_counts(TableRoot(spark, root).lake_ticks)
 
 
 def lake_offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Offset ranges missing from the lake per topic partition."""
     return qa.offset_gaps(TableRoot(spark, root).lake_ticks)
 
 
 def lake_partition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, assets and time span per date partition."""
     return qa.date_partition_counts(TableRoot(spark, root).lake_ticks)
 
 
 def approx_active_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and approximately distinct assets per minute."""
     return qa.active_assets_per_minute(TableRoot(spark, root).lake_ticks)
 
 
 def bronze_lake_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids per reconciliation status between bronze and lake."""
     tables = TableRoot(spark, root)
     return qa.reconcile_by_event_id(tables.bronze_ticks, tables.lake_ticks)
 
@@ -57,6 +63,7 @@ def history_indicators(quotes: DataFrame) -> DataFrame:
 
 
 def indicator_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Indicators per asset over its whole deduplicated history."""
     return history_indicators(unique_quotes(TableRoot(spark, root).lake_ticks))
 
 
@@ -81,10 +88,12 @@ def ohlc_per_minute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def producer_skew_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per producer, how far send times lead quote times."""
     return qa.producer_skew(TableRoot(spark, root).lake_ticks)
 
 
 def asset_symbol_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset, distinct symbol texts and distinct cleaned symbols."""
     return qa.symbol_variants(TableRoot(spark, root).lake_ticks)
 
 

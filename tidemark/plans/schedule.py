@@ -124,6 +124,7 @@ def event_history_after(history: DataFrame, ticks: DataFrame) -> DataFrame:
 
 
 def metadata_after(ticks: DataFrame) -> DataFrame:
+    """The metadata table after the schedule, first write winning per event id."""
     rows = ticks.filter(F.col("event_id").isNotNull())
     first = first_written(rows, ["event_id"], [F.col("id").asc(), F.col("event_time").asc()])
     return first.select(*schemas.columns(schemas.METADATA))
@@ -149,26 +150,31 @@ def _ticks(spark: SparkSession, root: str, schedule: Schedule) -> DataFrame:
 
 
 def scheduled_event_history(spark: SparkSession, root: str, schedule: Schedule = Schedule()) -> DataFrame:
+    """The events table left by the hour of runs."""
     tables = TableRoot(spark, root)
     return event_history_after(tables.event_history, _ticks(spark, root, schedule))
 
 
 def scheduled_metadata_history(spark: SparkSession, root: str, schedule: Schedule = Schedule()) -> DataFrame:
+    """The metadata table left by the hour of runs."""
     return metadata_after(_ticks(spark, root, schedule))
 
 
 def scheduled_metrics_history(spark: SparkSession, root: str, schedule: Schedule = Schedule()) -> DataFrame:
+    """The metrics table left by the hour of runs, each tick frozen at its first run."""
     indicators = scheduled_indicators(_ticks(spark, root, schedule))
     return first_written(indicators, list(schemas.METRICS_KEY)).select(*schemas.columns(schemas.METRICS))
 
 
 def metrics_newest_version(spark: SparkSession, root: str, schedule: Schedule = Schedule()) -> DataFrame:
+    """Each tick's indicators from the last run that computed them."""
     indicators = scheduled_indicators(_ticks(spark, root, schedule))
     newest = first_per_key(indicators, list(schemas.METRICS_KEY), [F.col(RUN).desc()])
     return newest.select(*schemas.columns(schemas.METRICS), "processing_time")
 
 
 def leaderboard_rankings(spark: SparkSession, root: str, schedule: Schedule = Schedule()) -> DataFrame:
+    """Every run's top five gainers and losers, tagged by board."""
     return rankings(scheduled_indicators(_ticks(spark, root, schedule)))
 
 
@@ -198,6 +204,7 @@ def metadata_orphans(spark: SparkSession, root: str, schedule: Schedule = Schedu
 
 
 def stored_freshness_breakdown(spark: SparkSession, root: str, schedule: Schedule = Schedule()) -> DataFrame:
+    """Count and share per status of the metadata left by the schedule."""
     return status_shares(metadata_after(_ticks(spark, root, schedule)))
 
 

@@ -21,32 +21,40 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 def price_series(spark: SparkSession, root: str, asset: str = ASSET,
                  start=RANGE_START, end=RANGE_END) -> DataFrame:
+    """One asset's stored price over a time range."""
     return sv.series_between(_events(spark, root), asset, start, end, ["event_time", "price"])
 
 
 def ingestion_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events per minute of ingestion time."""
     return sv.count_per_minute(_events(spark, root), "ingestion_time")
 
 
 def event_volume_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events per minute of quote time."""
     return sv.count_per_minute(_events(spark, root), "event_time")
 
 
 def ingestion_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and largest send-to-store delay per run."""
     return sv.latency_per_run(_events(spark, root))
 
 
 def ingestion_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and tail send-to-store delay per run."""
     return sv.delay_quantiles_per_run(_events(spark, root))
 
 
 def serving_health_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events, assets and the latest run."""
     return sv.health_stats(_events(spark, root))
 
 
 def latest_price_per_asset(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored price of every asset."""
     return sv.latest_price(_events(spark, root))
 
 
 def freshness_by_asset(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset, stored events that were fresh or late when stored."""
     return sv.freshness_per_asset(_events(spark, root))

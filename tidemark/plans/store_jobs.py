@@ -181,6 +181,7 @@ def leaderboard_history(spark: SparkSession, root: str, schedule: Schedule = Sch
 
 
 def current_leaderboard(spark: SparkSession, root: str, schedule: Schedule = Schedule()) -> DataFrame:
+    """Each board's rankings of the most recent run."""
     return current_leaderboard_of(leaderboard_rankings(spark, root, schedule))
 
 

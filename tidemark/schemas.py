@@ -124,4 +124,5 @@ RANKING_KEY = ("processing_time", "rank")
 
 
 def columns(schema: T.StructType) -> list[str]:
+    """Column names of a schema, in order."""
     return [f.name for f in schema.fields]

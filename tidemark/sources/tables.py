@@ -15,6 +15,7 @@ from tidemark.session import configure
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One named table of a table root."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
