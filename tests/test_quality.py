@@ -57,3 +57,19 @@ def test_approx_distinct_assets_within_five_percent(spark, sf001):
         rows, assets = approx[r["minute"]]
         assert rows == r["rows"]
         assert abs(assets - r["assets"]) <= 0.05 * r["assets"]
+
+
+def test_consecutive_pairs_across_blocks_equal_a_plain_sort(spark):
+    rng = random.Random(5)
+    rows = [(asset, T0 + dt.timedelta(seconds=s))
+            for asset, n in (("hot", 200), ("cold", 4), ("one", 1))
+            for s in rng.sample(range(0, 20_000), n)]
+    df = spark.createDataFrame(rows, "id string, event_time timestamp")
+    for block in (1, 7, 3600, 1 << 30):
+        got = sorted((r["id"], r["_t"], r["_next"]) for r in qa.consecutive_pairs(df, "id", "event_time", block).collect())
+        want = []
+        for asset in ("hot", "cold", "one"):
+            ts = sorted(int((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds()) * 1_000_000
+                        for a, t in rows if a == asset)
+            want += [(asset, a, b) for a, b in zip(ts, ts[1:])]
+        assert got == sorted(want), block

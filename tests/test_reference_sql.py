@@ -56,6 +56,7 @@ JOBS = {
     "producer_skew_profile": lake.producer_skew_profile,
     "asset_symbol_variants": lake.asset_symbol_variants,
     "bronze_merge_plan": lake.bronze_merge_plan,
+    "quote_spacing_profile": lake.quote_spacing_profile,
     "parse_tick_records": ingest.parse_tick_records,
     "tick_field_profile": ingest.tick_field_profile,
     "unparsed_tick_records": ingest.unparsed_tick_records,

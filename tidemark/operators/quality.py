@@ -229,3 +229,41 @@ def merge_plan(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     return plan.withColumn(
         "rewritten", (F.col("replaced_rows") > 0) | (F.col("update_rows") > 0)
     ).select("event_date", *counts, "rewritten")
+
+
+# Spacing buckets of consecutive quotes of one asset, as (label, upper bound in seconds).
+SPACING_BUCKETS = (("<=1s", 1.0), ("<=10s", 10.0), ("<=60s", 60.0), ("<=600s", 600.0))
+SPACING_BLOCK_SEC = 3600
+
+
+def consecutive_pairs(df: DataFrame, group: str, time_col: str,
+                      block_sec: int = SPACING_BLOCK_SEC) -> DataFrame:
+    """Every pair of consecutive times within each group, as ``(group, _t,
+    _next)`` in microseconds; times must be distinct within a group.
+
+    As for offset gaps, a group is never windowed whole: pairs inside a time
+    block come from a window over the block, pairs across blocks from one
+    (first, last) row per block.
+    """
+    rows = df.select(group, F.unix_micros(time_col).alias("_t")).withColumn(
+        "_block", F.floor(F.col("_t") / F.lit(block_sec * 1_000_000))
+    ).repartition(group, "_block")
+    within = Window.partitionBy(group, "_block").orderBy("_t")
+    windowed = rows.withColumn("_next", F.lead("_t").over(within))
+    inner = windowed.filter(F.col("_next").isNotNull()).select(group, "_t", "_next")
+    blocks = windowed.groupBy(group, "_block").agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+    across = blocks.withColumn(
+        "_next", F.lead("_lo").over(Window.partitionBy(group).orderBy("_block"))
+    ).filter(F.col("_next").isNotNull()).select(group, F.col("_hi").alias("_t"), "_next")
+    return inner.unionByName(across)
+
+
+def spacing_profile(quotes: DataFrame) -> DataFrame:
+    """Per asset, how many gaps between consecutive quotes fall in each
+    spacing bucket; a stalled feed shows as long gaps."""
+    pairs = consecutive_pairs(quotes, "id", "event_time")
+    gap = (F.col("_next") - F.col("_t")) / F.lit(1_000_000.0)
+    label = F.lit(">600s")
+    for name, bound in reversed(SPACING_BUCKETS):
+        label = F.when(gap <= bound, F.lit(name)).otherwise(label)
+    return pairs.groupBy("id", label.alias("bucket")).agg(F.count(F.lit(1)).alias("gaps"))

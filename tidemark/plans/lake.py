@@ -102,3 +102,8 @@ def bronze_merge_plan(spark: SparkSession, root: str) -> DataFrame:
     table would replace, insert and rewrite, per date partition."""
     tables = TableRoot(spark, root)
     return qa.merge_plan(tables.bronze_ticks, newest_records(tables.lake_ticks))
+
+
+def quote_spacing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset, gaps between consecutive deduplicated quotes by size."""
+    return qa.spacing_profile(unique_quotes(TableRoot(spark, root).lake_ticks))
