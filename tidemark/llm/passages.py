@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrow_groups import whole_groups
@@ -119,32 +119,31 @@ def passages_of(texts: Texts, size: int, gram: int) -> tuple[np.ndarray, np.ndar
     return hashes[anchors[starts]], starts, anchors[starts], windows
 
 
-def anchor_counts(docs: DataFrame, what: Windows) -> DataFrame:
-    """``anchor`` and ``places``, its number of passages, in parts to be summed."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in what.texts(batch):
-                anchors, places = np.unique(passages_of(texts, what.size, what.gram)[0], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"anchor": anchors.view(np.int64), "places": places})
-
-    return docs.mapInArrow(count, "anchor long, places long")
-
-
 def anchor_places(docs: DataFrame, what: Windows) -> DataFrame:
-    """``anchor``, ``doc_id`` and ``place`` (first symbol) of every passage."""
+    """``anchor``, ``doc_id`` and ``place`` (first symbol) of every passage, and
+    whether it is ``shared`` for certain, its anchor being met again in the same
+    task. Of those, all but the first have a random anchor, so that they spread."""
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in what.texts(batch):
                 anchors, starts, _, _ = passages_of(texts, what.size, what.gram)
                 doc = np.searchsorted(texts.bounds, starts, side="right") - 1
+                _, first, which, count = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
+                repeats = first[which] != np.arange(len(anchors))
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": anchors.view(np.int64), "doc_id": texts.doc_ids[doc],
+                    "anchor": np.where(repeats, spread_keys(texts.doc_ids[doc], starts), anchors).view(np.int64),
+                    "doc_id": texts.doc_ids[doc],
                     "place": (starts - texts.bounds[doc]).astype(np.int32),
+                    "shared": count[which] > 1,
                 })
 
-    return docs.mapInArrow(list_places, "anchor long, doc_id long, place int")
+    return docs.mapInArrow(list_places, "anchor long, doc_id long, place int, shared boolean")
+
+
+def spread_keys(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Random but repeatable keys for rows that no other row needs to meet."""
+    return mixed(doc_ids.astype(np.uint64) * FACTOR + starts.astype(np.uint64))
 
 
 def collect_passages(docs: DataFrame, what: Windows) -> DataFrame:
@@ -173,9 +172,8 @@ def collect_passages(docs: DataFrame, what: Windows) -> DataFrame:
                     held.append(passage if first else None)
                 held = pa.array(held, pa.binary())
                 known = held.is_null().to_numpy(zero_copy_only=False)
-                spread = mixed(doc_ids.astype(np.uint64) * FACTOR + starts.astype(np.uint64))
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": np.where(known, spread, anchors[keep]).view(np.int64), "doc_id": doc_ids,
+                    "anchor": np.where(known, spread_keys(doc_ids, starts), anchors[keep]).view(np.int64), "doc_id": doc_ids,
                     "start": starts - texts.bounds[doc], "lead": lead.astype(np.int32),
                     "windows": windows.astype(np.int32), "content": held,
                 })
@@ -220,9 +218,9 @@ def repeated_spans(
                     "length": length + what.size - 1,
                 })
 
-    shared = anchor_counts(docs, what).groupBy("anchor").agg(F.sum("places").alias("all")).where("all > 1")
+    met = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
     places = (
-        anchor_places(docs, what).join(shared, "anchor", "left_semi")
+        anchor_places(docs, what).withColumn("met", met).where("shared or met > 1")
         .groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     )
     passages = collect_passages(

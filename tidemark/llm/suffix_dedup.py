@@ -13,7 +13,7 @@ from tidemark.llm.passages import FACTOR, Texts, Windows, covered, mixed, repeat
 from tidemark.llm.tables import documents
 
 REPEAT_BYTES = 100
-ANCHOR_BYTES = 32
+ANCHOR_BYTES = 24
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * FACTOR)
 
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary, kept_sha256 string"
