@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from tidemark.session import stage_table
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 2
+ID_BYTES = 4
 #: Distinct words whose ids a task remembers before it starts afresh.
 WORD_CACHE = 500_000
 
@@ -29,27 +32,32 @@ class WordTokenizer:
     """Token ids of whole texts, for tokenizers that drop white space.
 
     No token of such a tokenizer spans white space, so each distinct word is
-    encoded once and remembered.
+    encoded once and its ids are remembered, as little-endian 32-bit numbers.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> np.ndarray:
+    def ids(self, text: str) -> bytes:
         words = text.split()
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) + len(new) > WORD_CACHE:
-                self.known.clear()
-                new = list(set(words))
-            for at in range(0, len(new), 10_000):
-                some = new[at : at + 10_000]
-                encoded = self.tokenizer.encode_batch(some, add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, dtype="<u4")) for w, e in zip(some, encoded))
-        return np.concatenate([np.empty(0, "<u4"), *map(self.known.__getitem__, words)])
+        new = [w for w in set(words) if w not in self.known]
+        if len(self.known) + len(new) > WORD_CACHE:
+            self.known.clear()
+            new = list(set(words))
+        for at in range(0, len(new), 10_000):
+            some = new[at : at + 10_000]
+            encoded = self.tokenizer.encode_batch(some, add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One per Python worker, which keeps what it remembers from task to task."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -58,14 +66,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     ``doc_tokens``. A null or empty text is its end mark alone."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = worker_tokenizer(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(words.ids(text.as_py() or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                for start in range(0, len(ids), capacity):
-                    piece = ids[start : start + capacity]
-                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
+                ids = words.ids(text.as_py() or "") + END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
+                for start in range(0, len(ids), capacity * ID_BYTES):
+                    piece = ids[start : start + capacity * ID_BYTES]
+                    rows.append((
+                        doc_id, start // ID_BYTES, len(piece) // ID_BYTES, zlib.crc32(piece), len(ids) // ID_BYTES
+                    ))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in columns], [x.split()[0] for x in PIECES.split(", ")]
