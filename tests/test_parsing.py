@@ -143,3 +143,26 @@ def test_responses_become_lake_rows_with_stable_ids(spark):
     again = lake_rows_from_quotes(quote_elements(df)).orderBy("position").collect()
     assert [r["event_id"] for r in rows] == [r["event_id"] for r in again]
     assert rows[0]["event_id"] != rows[1]["event_id"]
+
+
+def test_text_after_an_object_makes_it_broken(spark):
+    from tidemark.functions.json import json_object
+
+    # Made-up messages with something left over after the object.
+    broken = ['{"a":1} xx', '{"a":1}}', '{"a":1}{"a":2}', '{"a":1},0', '{"a":1}]', '{"a":1},{"a":2}', '{"a":1']
+    rows = spark.createDataFrame([(t,) for t in [*broken, ' {"a":1} ', "{}"]], "text string")
+    found = rows.where(json_object(F.col("text")).isNotNull()).collect()
+    assert [r["text"] for r in found] == [' {"a":1} ', "{}"]
+
+
+def test_dates_are_utc_in_any_session(spark):
+    from tidemark.streaming.ingest import lake_rows
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    # A made-up quote two hours into the year.
+    value = b'{"event_id":"e","id":"a","event_time":"2026-01-01T02:00:00.000000Z"}'
+    record = session.createDataFrame(
+        [("t", 0, 0, None, bytearray(value))], "topic string, partition int, offset long, timestamp timestamp, value binary"
+    )
+    assert str(lake_rows(record).first()["event_date"]) == "2026-01-01"
