@@ -172,6 +172,15 @@ def test_packing_places_every_token_once(docs, rows, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+@pytest.mark.parametrize("text", [
+    "a\x1cb\x85c\u3000d", "Don't, don't. 'S, 3.14!! ...", "ΟΔΟΣ. e\u0301,\u0301 x.", "<|endoftext|>. a<|ENDOFTEXT|>,",
+])
+def test_remembered_words_give_the_ids_of_whole_texts(text):
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(words.of_text(text), "<u4").tolist() == expected
+
+
 @pytest.mark.parametrize("split", [200, 1 << 20])
 def test_archives_return_what_was_written(spark, tmp_path, split):
     pages = [(1, "http://a/\r\nx: y", "é" * 50), (2, None, None), (3, "u", ""), (4, "u", "é" * 50), (5, "u", "\x1f\x8b\x08")]

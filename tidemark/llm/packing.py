@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import defaultdict
@@ -22,42 +23,48 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 2
 ID_BYTES = 4
 #: Distinct words whose ids a task remembers before it starts afresh.
-WORD_CACHE = 500_000
+WORD_CACHE = 1_000_000
+#: Tokenizers do not count the separators \x1c to \x1f as white space; Python does.
+WORD = re.compile(r"[\S\x1c-\x1f]+")
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
 
 
-class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that drop white space.
+class WordIds(dict[str, bytes]):
+    """Token ids by word, as little-endian 32-bit numbers, for tokenizers that
+    drop white space.
 
     No token of such a tokenizer spans white space, so each distinct word is
-    encoded once and its ids are remembered, as little-endian 32-bit numbers.
+    encoded once, when it is first asked for, and its ids are remembered.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        words = text.split()
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > WORD_CACHE:
-            self.known.clear()
-            new = list(set(words))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            encoded = self.tokenizer.encode_batch(some, add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
-        return b"".join(map(self.known.__getitem__, words))
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= WORD_CACHE:
+            self.clear()
+        stem = word.rstrip(".,;:!?")
+        if stem != word and stem[-1:].isalnum():
+            # Tokens end with a run of letters or digits, so the stem's ids serve here too.
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def of_text(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, WORD.findall(text)))
 
 
 @lru_cache(maxsize=1)
-def worker_tokenizer(path: str) -> WordTokenizer:
+def worker_word_ids(path: str) -> WordIds:
     """One per Python worker, which keeps what it remembers from task to task."""
-    return WordTokenizer(path)
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -66,11 +73,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     ``doc_tokens``. A null or empty text is its end mark alone."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = worker_tokenizer(tokenizer)
+        words = worker_word_ids(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = words.ids(text.as_py() or "") + END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
+                ids = words.of_text(text.as_py() or "") + END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
                 for start in range(0, len(ids), capacity * ID_BYTES):
                     piece = ids[start : start + capacity * ID_BYTES]
                     rows.append((
