@@ -60,6 +60,37 @@ def test_stored_dataset_merge_rewrites_touched_partitions_only(spark):
     assert ("d", 4) in kv(ds.read()) and ds.read().count() == 5
 
 
+def test_merge_leaves_no_old_row_in_an_emptied_partition(spark):
+    import datetime as dt
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType()),
+                           T.StructField("day", T.DateType())])
+    ds = Dataset(spark, fresh_folder(spark, "test-merge"), schema, ("k",), "day").ensure()
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    ds.append(spark.createDataFrame([("a", 1, d1), ("b", 2, None), ("c", 3, d2)], schema))
+    moved = spark.createDataFrame([("a", 10, d2), ("b", 20, d2)], schema)
+    for _ in range(2):
+        ds.merge(moved)
+        assert kv(ds.read()) == [("a", 10), ("b", 20), ("c", 3)]
+        assert {r["day"] for r in ds.read().collect()} == {d2}
+
+
+def test_stored_times_are_found_across_a_clock_change(spark, monkeypatch):
+    import time
+
+    from pyspark.sql import functions as F
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("at", T.TimestampType())])
+        ds = Dataset(spark, fresh_folder(spark, "test-clock"), schema, ("k", "at")).ensure()
+        for when in ("2026-11-01T05:30:00Z", "2026-11-01T06:30:00Z", "2026-03-08T07:30:00Z"):
+            rows = spark.range(1).select(F.lit("a").alias("k"), F.lit(when).cast("timestamp").alias("at"))
+            assert [ds.insert_if_absent(rows, bounds=["at"]) for _ in range(2)] == [1, 0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_serving_tables_are_created_once_with_their_schemas(spark, sf0001):
     from tidemark import schemas as sc
     from tidemark.plans.store_jobs import ServingStore, ensure_serving_tables

@@ -31,6 +31,19 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, keys: Sequence[str]
     return target.unionByName(new_keys(target, incoming, keys, order))
 
 
+def within_times(stored: DataFrame, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored rows whose times lie in the incoming rows' range, the only
+    ones that can share a key with them. The bounds travel as microseconds,
+    so no local clock change can shift them."""
+    limits = incoming.agg(*[
+        edge(F.unix_micros(c)).alias(f"{name}_{c}") for c in columns for name, edge in (("lo", F.min), ("hi", F.max))
+    ]).first()
+    for c in columns:
+        low, high = (F.timestamp_micros(F.lit(limits[f"{name}_{c}"]).cast("bigint")) for name in ("lo", "hi"))
+        stored = stored.filter(F.col(c).between(low, high))
+    return stored
+
+
 def has_keys(keys: Sequence[str]) -> Column:
     """True when every key column is set."""
     cond = F.lit(True)

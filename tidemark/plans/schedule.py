@@ -19,6 +19,7 @@ from tidemark.functions.time import epoch_seconds
 from tidemark.operators import freshness as fr
 from tidemark.operators.dedup import first_per_key, quote_preference
 from tidemark.operators.indicators import latest_per_key, tick_indicators
+from tidemark.operators.keyed import within_times
 from tidemark.operators.ranking import top_gainers, top_losers
 from tidemark.plans.analytics import RUN_TICK_COLUMNS, status_shares
 from tidemark.plans.clock import Schedule
@@ -115,10 +116,7 @@ def event_history_after(history: DataFrame, ticks: DataFrame) -> DataFrame:
         F.col("processing_time").alias("ingestion_time"),
     )
     # Only stored quotes inside the replay's time range can share a key.
-    lowest = ticks.agg(F.min("event_time")).first()[0]
-    stored = history.select(*schemas.EVENTS_KEY)
-    if lowest is not None:
-        stored = stored.filter(F.col("event_time") >= F.lit(lowest))
+    stored = within_times(history.select(*schemas.EVENTS_KEY), ticks, ["event_time"])
     fresh = events.join(stored, list(schemas.EVENTS_KEY), "left_anti")
     return history.select(*schemas.columns(schemas.EVENTS)).unionByName(fresh)
 

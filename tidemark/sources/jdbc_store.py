@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import schemas
@@ -61,12 +60,7 @@ class JdbcTable:
         database's query."""
         stored = self.spark.read.jdbc(self.url, self.table, properties=self.properties).select(*self.keys)
         if bounds:
-            limits = incoming.agg(*[F.min(c).alias(f"lo_{c}") for c in bounds],
-                                  *[F.max(c).alias(f"hi_{c}") for c in bounds]).first()
-            for c in bounds:
-                if limits[f"lo_{c}"] is None:
-                    return 0
-                stored = stored.filter(F.col(c).between(limits[f"lo_{c}"], limits[f"hi_{c}"]))
+            stored = keyed.within_times(stored, incoming, bounds)
         fresh = keyed.new_keys(stored, incoming, self.keys).persist()
         try:
             added = fresh.count()

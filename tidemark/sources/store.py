@@ -69,16 +69,7 @@ class Dataset:
         how many there were. ``bounds`` names key columns (times) whose
         incoming range limits which stored rows are compared, so that a long
         history is not scanned whole for every batch."""
-        stored = self.read()
-        if bounds:
-            lows_highs = incoming.agg(
-                *[F.min(c).alias(f"lo_{c}") for c in bounds], *[F.max(c).alias(f"hi_{c}") for c in bounds]
-            ).first()
-            for c in bounds:
-                lo, hi = lows_highs[f"lo_{c}"], lows_highs[f"hi_{c}"]
-                if lo is None:
-                    return 0
-                stored = stored.filter(F.col(c).between(lo, hi))
+        stored = keyed.within_times(self.read(), incoming, bounds) if bounds else self.read()
         staging: list[str] = []
         staged = self._stage(keyed.new_keys(stored, incoming, self.keys), staging)
         self.append(staged)
@@ -113,6 +104,13 @@ class Dataset:
             wanted = wanted | F.col(part).isNull()
         affected = stored.filter(wanted)
         merged = self._stage(keyed.merge_upsert(affected, updates, self.keys), staging)
+        # A dynamic overwrite leaves partitions alone that receive no rows, so
+        # those whose every row moved to another partition are emptied first.
+        # Their rows are all in ``updates``: repeating a broken-off merge restores them.
+        filled = {r[0] for r in merged.select(part).distinct().collect()}
+        for value in set(touched) - filled:
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            merged.drop(part).limit(0).write.mode("overwrite").parquet(f"{self.path}/{part}={folder}")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path))
         remove_staged(self.spark, staging)
