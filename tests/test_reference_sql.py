@@ -16,6 +16,7 @@ from tidemark.plans import (
     schedule,
     serving,
     store_jobs,
+    streams,
 )
 
 JOBS = {
@@ -57,6 +58,9 @@ JOBS = {
     "asset_symbol_variants": lake.asset_symbol_variants,
     "bronze_merge_plan": lake.bronze_merge_plan,
     "quote_spacing_profile": lake.quote_spacing_profile,
+    "asset_quote_gaps": lake.asset_quote_gaps,
+    "stage_outages": health.stage_outages,
+    "ingest_with_quarantine": streams.ingest_with_quarantine,
     "parse_tick_records": ingest.parse_tick_records,
     "tick_field_profile": ingest.tick_field_profile,
     "unparsed_tick_records": ingest.unparsed_tick_records,

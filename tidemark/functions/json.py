@@ -17,19 +17,28 @@ def utf8_text(payload: Column) -> Column:
 
 
 def json_object(text: Column) -> Column:
-    """Variant of JSON text that holds an object; null for anything else.
-    Text that parses and opens with a brace is an object, so the check needs
-    no walk over the parsed value.
+    """Variant of JSON text that holds an object; null for anything else."""
+    return _json_value(text, r"^\s*\{")
+
+
+def json_array(text: Column) -> Column:
+    """Variant of JSON text that holds an array; null for anything else."""
+    return _json_value(text, r"^\s*\[")
+
+
+def _json_value(text: Column, opening: str) -> Column:
+    """Variant of JSON text that opens as ``opening`` says. Text that parses and
+    opens with a brace is an object, so the check needs no walk over the value.
 
     The parser stops after the first value. The text is therefore read as the
-    first of two array items; if anything follows the object in it, the second
+    first of two array items; if anything follows the value in it, the second
     item is not where it should be."""
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     alone = lambda v: F.when(
         (F.try_variant_get(v, "$[1]", "string") == "0") & F.variant_get(v, "$[2]", "variant").isNull(),
         F.variant_get(v, "$[0]", "variant"),
     )
-    return F.when(text.rlike(r"^\s*\{"), F.element_at(F.transform(F.array(pair), alone), 1))
+    return F.when(text.rlike(opening), F.element_at(F.transform(F.array(pair), alone), 1))
 
 
 def with_json_object(text: Column, use) -> Column:

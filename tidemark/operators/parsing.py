@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.json import (
+    json_array,
     json_number,
     json_object,
     json_text,
@@ -21,20 +22,8 @@ from tidemark.functions.time import iso_timestamp
 QUARANTINE_REASONS = ("empty", "malformed", "no_event_id", "no_id", "bad_event_time")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread input that arrives in fewer partitions than the cluster has
-    cores (a single small file, say), so that CPU-heavy parsing runs on all
-    of them; input already split finely is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_records(records: DataFrame) -> DataFrame:
     """Payload as text (null when not UTF-8) beside the record position."""
-    if not records.isStreaming:
-        records = spread(records)
     return records.select(
         utf8_text(F.col("value")).alias("text"), "value",
         F.col("timestamp").alias("kafka_timestamp"), "partition", "offset",
@@ -130,7 +119,7 @@ def quote_elements(responses: DataFrame) -> DataFrame:
     a JSON array, with its 0-based position and the eight kept fields."""
     ok = responses.filter(F.col("status_code") == 200)
     arrays = ok.withColumn(
-        "_items", F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+        "_items", F.try_variant_get(json_array(F.col("body")), "$", "array<variant>")
     ).filter(F.col("_items").isNotNull())
     items = arrays.select(
         "poll_id", "fetched_at", F.posexplode("_items").alias("position", "_item")
@@ -147,6 +136,6 @@ def quote_elements(responses: DataFrame) -> DataFrame:
 def quotes_per_body(body: Column) -> Column:
     """Number of JSON-object elements in a body that parses as a JSON array,
     else 0."""
-    items = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    items = F.try_variant_get(json_array(body), "$", "array<variant>")
     objects = F.filter(items, lambda v: F.schema_of_variant(v).startswith("OBJECT"))
     return F.when(items.isNull(), F.lit(0)).otherwise(F.size(objects))

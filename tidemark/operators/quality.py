@@ -258,6 +258,21 @@ def consecutive_pairs(df: DataFrame, group: str, time_col: str,
     return inner.unionByName(across)
 
 
+def long_gaps(quotes: DataFrame, multiple: int = 5) -> DataFrame:
+    """Gaps between an asset's consecutive quotes that exceed ``multiple`` times
+    its median spacing: both quotes around the gap, its length and the median."""
+    pairs = consecutive_pairs(quotes, "id", "event_time").withColumn("_gap", F.col("_next") - F.col("_t"))
+    # Equal spacings are counted first, so a busy asset's rows are combined before they meet.
+    usual = pairs.groupBy("id", "_gap").agg(F.count(F.lit(1)).alias("_n")).groupBy("id").agg(
+        F.percentile("_gap", 0.5, F.col("_n")).alias("_median")
+    )
+    return pairs.join(usual, "id").filter(F.col("_gap") > F.col("_median") * multiple).select(
+        "id", F.timestamp_micros("_t").alias("gap_start"), F.timestamp_micros("_next").alias("gap_end"),
+        (F.col("_gap") / F.lit(1_000_000.0)).alias("gap_sec"),
+        (F.col("_median") / F.lit(1_000_000.0)).alias("median_sec"),
+    )
+
+
 def spacing_profile(quotes: DataFrame) -> DataFrame:
     """Per asset, how many gaps between consecutive quotes fall in each
     spacing bucket; a stalled feed shows as long gaps."""

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.numeric import threshold_band, valid_number
 from tidemark.operators.dedup import first_per_key
+from tidemark.operators.freshness import ts_literal
 
 BATCH_KEY = ("query_id", "run_id", "batch_id")
 OFFSETS = T.MapType(T.StringType(), T.MapType(T.StringType(), T.LongType()))
@@ -185,3 +186,18 @@ def last_valid_sample(samples: DataFrame) -> DataFrame:
 def label_columns(df: DataFrame, names: Sequence[str]) -> list[Column]:
     """Columns for the named labels of each sample's label map."""
     return [F.col("labels")[n].alias(n) for n in names]
+
+
+def silences(signals: DataFrame, cadence_sec: dict[str, int], as_of) -> DataFrame:
+    """Stretches of more than twice a stage's cadence without a signal
+    (``stage``, ``query_id``, ``at``), up to ``as_of``. Equal times count once, so
+    what is windowed grows with the time covered, not with the rows stored."""
+    times = signals.filter(F.col("at") <= ts_literal(as_of)).distinct()
+    following = F.lead("at").over(Window.partitionBy("stage", "query_id").orderBy("at"))
+    spans = times.withColumn("silent_to", following)
+    silent = F.unix_micros(F.coalesce("silent_to", ts_literal(as_of))) - F.unix_micros("at")
+    longest = F.create_map(*[F.lit(x) for pair in cadence_sec.items() for x in pair])[F.col("stage")] * 2_000_000
+    return spans.filter(silent > longest).select(
+        "stage", "query_id", F.col("at").alias("silent_from"), "silent_to",
+        (silent / F.lit(1_000_000.0)).alias("silent_sec"),
+    )

@@ -4,10 +4,15 @@ scraped metric samples, as the monitoring panels show them."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import telemetry as tm
 from tidemark.sources.tables import TableRoot
 
+OUTAGES_AT = "2026-03-02T06:00:00Z"
+# Usual seconds between two signals of a stage.
+CADENCE_SEC = {"poll": 30, "stream": 30, "run": 120}
+
 
 def _batches(spark: SparkSession, root: str) -> DataFrame:
     return tm.batch_records(TableRoot(spark, root).stream_progress)
@@ -76,3 +81,19 @@ def lag_gauge_latest(spark: SparkSession, root: str) -> DataFrame:
     samples = tm.clean_samples(TableRoot(spark, root).metric_samples, "spark_kafka_lag")
     last = tm.last_valid_sample(samples)
     return last.select(*tm.label_columns(last, ["instance", "topic", "partition"]), "ts", "value")
+
+
+def stage_outages(spark: SparkSession, root: str, as_of=OUTAGES_AT) -> DataFrame:
+    """Silences of polling, each stream query and the scheduled runs that last
+    over twice their cadence, those still going on at ``as_of`` included."""
+    tables = TableRoot(spark, root)
+    polls = tables.market_responses.filter(F.col("status_code") == 200)
+    batches = tm.batch_metrics(_batches(spark, root)).filter(F.col("num_input_rows") > 0)
+    nobody = F.lit(None).cast("string")
+    signals = [
+        polls.select(F.lit("poll").alias("stage"), nobody.alias("query_id"), F.col("fetched_at").alias("at")),
+        batches.select(F.lit("stream").alias("stage"), "query_id", F.col("timestamp").alias("at")),
+        tables.event_history.select(
+            F.lit("run").alias("stage"), nobody.alias("query_id"), F.col("ingestion_time").alias("at")),
+    ]
+    return tm.silences(signals[0].unionByName(signals[1]).unionByName(signals[2]), CADENCE_SEC, as_of)

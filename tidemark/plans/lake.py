@@ -107,3 +107,8 @@ def bronze_merge_plan(spark: SparkSession, root: str) -> DataFrame:
 def quote_spacing_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per asset, gaps between consecutive deduplicated quotes by size."""
     return qa.spacing_profile(unique_quotes(TableRoot(spark, root).lake_ticks))
+
+
+def asset_quote_gaps(spark: SparkSession, root: str, multiple: int = 5) -> DataFrame:
+    """Per asset, stretches without a quote far longer than its usual spacing."""
+    return qa.long_gaps(unique_quotes(TableRoot(spark, root).lake_ticks), multiple)
