@@ -125,6 +125,7 @@ def test_languages_are_told_apart_on_held_out_text(spark, docs, nothing):
     found = {r["doc_id"]: r for r in language.identify_languages(docs, model).collect()}
     assert {d for d, r in found.items() if r["lang_pred"] == "und"} == {15, 18, 21, 27}
     assert all(0 <= r["score"] <= 1 for r in found.values())
+    assert [model.identify(text)[0] for text in ("\u00b2 \u00bd", "3 % _")] == ["und", "und"]
     assert language.fit(labelled.limit(0)).identify("the") == ("und", 0.0)
     assert language.identify_languages(nothing, model).count() == 0
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +71,8 @@ class LanguageModel:
         ``und`` and 0 for a text without letters. A known word counts by its own
         log frequency, another by the mean over its known letter runs."""
         words = Counter(LETTERS.findall((text or "").lower()))
-        if not words or not self.languages:
+        # Signs such as a raised two or a fraction are found like letters, but are none.
+        if not self.languages or not any(map(str.isalpha, chain.from_iterable(words))):
             return UNKNOWN, 0.0
         rows, weights = [], []
         for word, count in words.items():
