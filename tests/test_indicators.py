@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.indicators import flag_latest, latest_per_key, tick_indicators
+from tidemark.operators.indicators import (
+    _slice_series, flag_latest, latest_indicators, latest_per_key, tick_indicators,
+)
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 SCHEMA = "id string, event_time timestamp, price double"
@@ -89,9 +91,18 @@ def test_sliced_windows_equal_whole_series(spark, slice_rows):
             t += dt.timedelta(milliseconds=rng.choice([100, 100, 900, 60_000, 3_600_000]))
             price = None if rng.random() < 0.05 else round(rng.uniform(0, 10), rng.choice([0, 2, 8]))
             rows.append((asset, t, price))
+    # One quote dated far ahead must not change how the others are cut.
+    rows.append(("hot", dt.datetime(2090, 1, 1), 5.0))
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    slices = _slice_series(df, ["id"], slice_rows).where("id = 'hot'").groupBy("_s").count()
+    assert slices.agg({"count": "max"}).first()[0] < 200
     got = tick_indicators(df, slice_rows=slice_rows)
     want = plain_indicators(df).select(*got.columns)
+    newest = {r["id"]: r.asDict() for r in latest_per_key(got).collect()}
+    for row in latest_indicators(df).select(*got.columns).collect():
+        expected = newest.pop(row["id"])
+        assert all(row[c] == (pytest.approx(v, rel=1e-12) if isinstance(v, float) else v) for c, v in expected.items())
+    assert not newest
     key = ["id", "event_time"]
     a = {(r["id"], r["event_time"]): r for r in got.collect()}
     b = {(r["id"], r["event_time"]): r for r in want.collect()}

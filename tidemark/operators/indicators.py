@@ -7,10 +7,12 @@ is unique within it.
 
 Scale: a plain ``Window.partitionBy(id)`` sends all of an asset's rows to one
 task, and one asset may hold a large share of all ticks. ``tick_indicators``
-therefore cuts every series that exceeds ``slice_rows`` into time slices of
-about that many rows, windows each slice on its own, and hands each slice a
-halo: the rows just before it, taken from the tails of the earlier slices.
-Series below the bound stay whole and pay only a small per-series count.
+therefore cuts every series that exceeds ``slice_rows`` into hours, windows each
+hour on its own, and hands it a halo: the rows just before it, taken from the
+tails of the earlier ones. A quote dated far off gets a slice of its own and
+leaves the others as they are. Series below the bound stay whole and pay only a
+small per-series count. Where only the newest row of a series is wanted,
+``latest_indicators`` reads just the rows that its indicators look at.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ SHORT_ROWS = 2   # "1 minute" at the producer's 30-second cadence
 LONG_ROWS = 10   # "5 minutes"
 FRAME_ROWS = 5   # moving-average and volatility frame, this row included
 SLICE_ROWS = 2_000_000
+SLICE_MICROS = 3_600_000_000
 
 INDICATOR_COLUMNS = (
     "price_1min_ago", "price_5min_ago", "change_1min", "change_5min", "sma", "volatility",
@@ -33,27 +36,23 @@ INDICATOR_COLUMNS = (
 
 
 def _slice_series(df: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
-    """Add ``_t`` (order in microseconds), ``_s`` (slice number within the
-    series, 0 for series of at most ``slice_rows`` rows) and ``_k`` (slice
-    count, 1 for those).
+    """Add ``_t`` (order in microseconds), ``_cut`` (whether the series exceeds
+    ``slice_rows`` rows) and ``_s`` (its hour if so, else 0).
 
     Only series longer than ``slice_rows`` are cut, and there are at most
-    ``rows / slice_rows`` of them, so their bounds form a table small enough
+    ``rows / slice_rows`` of them, so they form a table small enough
     to broadcast whatever the data size; no row is shuffled to learn its
     slice.
     """
     timed = df.withColumn("_t", F.unix_micros("event_time"))
-    long_series = timed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1"),
-    ).filter(F.col("_n") > slice_rows).withColumn(
-        "_k", F.ceil(F.col("_n") / F.lit(slice_rows)).cast("bigint")
-    )
+    long_series = timed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(
+        F.col("_n") > slice_rows
+    ).select(*keys, F.lit(True).alias("_cut"))
     joined = timed.join(F.broadcast(long_series), list(keys), "left")
-    span = (F.col("_t1") - F.col("_t0") + F.lit(1)).cast("double")
-    slot = F.floor((F.col("_t") - F.col("_t0")).cast("double") / span * F.col("_k"))
-    return joined.withColumn("_k", F.coalesce("_k", F.lit(1)).cast("bigint")).withColumn(
-        "_s", F.when(F.col("_k") <= 1, F.lit(0)).otherwise(F.least(slot, F.col("_k") - 1)).cast("bigint")
-    ).drop("_n", "_t0", "_t1")
+    hour = F.floor(F.col("_t") / F.lit(SLICE_MICROS))
+    return joined.withColumn("_cut", F.coalesce("_cut", F.lit(False))).withColumn(
+        "_s", F.when(F.col("_cut"), hour).otherwise(0).cast("bigint")
+    )
 
 
 def _halo_rows(sliced: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
@@ -64,7 +63,7 @@ def _halo_rows(sliced: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     any later slice can reach back to, so only tails are windowed per series;
     they number at most ``depth`` per slice, whatever the series' size.
     """
-    cut = sliced.filter(F.col("_k") > 1).select(*keys, "_t", "_s", "price")
+    cut = sliced.filter("_cut").select(*keys, "_t", "_s", "price")
     tail_rank = Window.partitionBy(*keys, "_s").orderBy(F.col("_t").desc())
     tails = cut.withColumn("_r", F.row_number().over(tail_rank)).filter(F.col("_r") <= depth)
     ahead = Window.partitionBy(*keys).orderBy("_t").rowsBetween(1, depth)
@@ -125,6 +124,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "e
     return df.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
 
+def latest_indicators(ticks: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """The newest row of each key with its six indicator columns, as
+    ``tick_indicators`` gives them. Each task forwards only the rows that the
+    newest one can look back to, so no series meets whole."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.col("event_time").desc())
+    recent = ticks.withColumn("_pick", F.row_number().over(newest_first)).filter(F.col("_pick") <= LONG_ROWS + 1)
+    indexed = rolling_volatility(moving_average(lagged_prices(recent, keys=keys), keys=keys), keys=keys)
+    return price_changes(indexed).filter("_pick = 1").drop("_pick")
+
+
 def flag_latest(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "event_time") -> DataFrame:
     """Keep every row and add ``is_latest``. The newest time per key comes
     from a partially aggregated ``max``, so no key's rows meet in one task."""

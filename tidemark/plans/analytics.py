@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import freshness as fr
 from tidemark.operators.dedup import dedup_ticks
-from tidemark.operators.indicators import flag_latest, latest_per_key, tick_indicators
+from tidemark.operators.indicators import flag_latest, latest_indicators, tick_indicators
 from tidemark.operators.ranking import top_gainers as rank_gainers
 from tidemark.operators.ranking import top_losers as rank_losers
 from tidemark.operators.tables import events_table, latest_table, metadata_table, metrics_table
@@ -46,11 +46,6 @@ def indicators_of(ticks: DataFrame) -> DataFrame:
     return tick_indicators(ticks)
 
 
-def snapshot_of(indicators: DataFrame) -> DataFrame:
-    """The newest row of each asset, projected onto the snapshot table."""
-    return latest_table(latest_per_key(indicators))
-
-
 # Jobs over a table root ---------------------------------------------------
 
 
@@ -86,7 +81,7 @@ def tick_indicator_rows(spark: SparkSession, root: str, run: RunSettings = RunSe
 
 def latest_snapshot(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:
     """The newest tick of each asset with its indicators."""
-    return snapshot_of(indicators_of(staged_run_ticks(spark, root, run)))
+    return latest_table(latest_indicators(run_ticks(spark, root, run)))
 
 
 def top_gainers(spark: SparkSession, root: str, run: RunSettings = RunSettings()) -> DataFrame:

@@ -18,7 +18,7 @@ from tidemark import schemas
 from tidemark.functions.time import epoch_seconds
 from tidemark.operators import freshness as fr
 from tidemark.operators.dedup import first_per_key, quote_preference
-from tidemark.operators.indicators import latest_per_key, tick_indicators
+from tidemark.operators.indicators import latest_indicators, tick_indicators
 from tidemark.operators.keyed import within_times
 from tidemark.operators.ranking import top_gainers, top_losers
 from tidemark.plans.analytics import RUN_TICK_COLUMNS, status_shares
@@ -128,9 +128,9 @@ def metadata_after(ticks: DataFrame) -> DataFrame:
     return first.select(*schemas.columns(schemas.METADATA))
 
 
-def rankings(indicators: DataFrame) -> DataFrame:
-    """Every run's top gainers and losers, tagged by board."""
-    latest = latest_per_key(indicators, keys=(RUN, "id"))
+def rankings(latest: DataFrame) -> DataFrame:
+    """Every run's top gainers and losers among its assets' ``latest`` rows,
+    tagged by board."""
     gainers = top_gainers(latest, runs=(RUN, "processing_time")).withColumn("board", F.lit("gainers"))
     losers = top_losers(latest, runs=(RUN, "processing_time")).withColumn("board", F.lit("losers"))
     return gainers.unionByName(losers).select(
@@ -173,7 +173,9 @@ def metrics_newest_version(spark: SparkSession, root: str, schedule: Schedule =
 
 def leaderboard_rankings(spark: SparkSession, root: str, schedule: Schedule = Schedule()) -> DataFrame:
     """Every run's top five gainers and losers, tagged by board."""
-    return rankings(scheduled_indicators(_ticks(spark, root, schedule)))
+    ticks = scheduled_ticks(TableRoot(spark, root).lake_ticks, schedule)
+    # Both boards read the newest rows, one per run and asset.
+    return rankings(stage_table(latest_indicators(ticks, keys=(RUN, "id")), "newest-ticks"))
 
 
 def current_leaderboard_of(history: DataFrame) -> DataFrame:
@@ -186,10 +188,10 @@ def snapshot_after_runs(spark: SparkSession, root: str, schedule: Schedule = Sch
     """The snapshot left by the last run that read anything; a run that reads
     rows replaces the snapshot even when it keeps none."""
     lake = TableRoot(spark, root).lake_ticks
-    last = read_counts(lake, schedule).agg(F.max(RUN).alias(RUN))
-    # ``last`` is one row, so the semi-join below broadcasts a bounded side.
-    ticks = stage_table(scheduled_ticks(lake, schedule).join(F.broadcast(last), RUN, "left_semi"), "last-run")
-    latest = latest_per_key(scheduled_indicators(ticks), keys=(RUN, "id"))
+    last = read_counts(lake, schedule).agg(F.max(RUN)).first()[0]
+    # The run is part of every key, so this filter moves ahead of all shuffles.
+    ticks = scheduled_ticks(lake, schedule).filter(F.col(RUN) == F.lit(last))
+    latest = latest_indicators(ticks, keys=(RUN, "id"))
     return latest.select(*schemas.columns(schemas.LATEST))
 
 
