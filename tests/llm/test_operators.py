@@ -173,6 +173,33 @@ def test_packing_places_every_token_once(docs, rows, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+@pytest.mark.parametrize("common", [150, 300, 1])
+def test_packing_leaves_little_padding_when_one_length_dominates(common):
+    histogram = {length: 500 for length in range(300, 500)} | {common: 100_000}
+    patterns = packing.packing_patterns(histogram)
+    placed: dict[int, int] = {}
+    for pattern, count in patterns:
+        assert sum(length * times for length, times in pattern) <= 4096
+        for length, times in pattern:
+            placed[length] = placed.get(length, 0) + times * count
+    assert placed == histogram
+    tokens = sum(length * count for length, count in histogram.items())
+    assert sum(count for _, count in patterns) <= 1.05 * tokens / 4096
+
+
+def test_copies_of_one_length_share_sequences(spark):
+    pieces = spark.range(1000).selectExpr(
+        "id AS doc_id", "0L AS start", "IF(id < 900, 150L, 700L) AS length", "id AS ids_crc32", "0L AS doc_tokens"
+    )
+    sequences: dict[int, list] = {}
+    for piece in packing.pack_pieces(pieces).collect():
+        sequences.setdefault(piece["sequence_id"], []).append((piece["offset"], piece["length"]))
+    assert sum(map(len, sequences.values())) == 1000 and len(sequences) <= 54
+    for placed in sequences.values():
+        placed.sort()
+        assert [offset for offset, _ in placed] == [sum(n for _, n in placed[:i]) for i in range(len(placed))]
+
+
 @pytest.mark.parametrize("text", [
     "a\x1cb\x85c\u3000d", "Don't, don't. 'S, 3.14!! ...", "ΟΔΟΣ. e\u0301,\u0301 x.", "<|endoftext|>. a<|ENDOFTEXT|>,",
 ])

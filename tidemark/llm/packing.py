@@ -91,33 +91,39 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
-def packing_patterns(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
-    """How to pack ``histogram`` (pieces per length): pairs of the lengths in
-    a pack and the number of such packs.
+def packing_patterns(
+    histogram: dict[int, int], capacity: int = CAPACITY
+) -> list[tuple[tuple[tuple[int, int], ...], int]]:
+    """How to pack ``histogram`` (pieces per length): pairs of a pattern and the
+    number of packs filled by it. A pattern lists lengths and how many pieces of
+    each a pack holds.
 
     Lengths are placed longest first, each into the shortest packs that have
-    room for it, or into new ones. Equal packs are held as one pattern with a
-    count, so the work depends on the number of different lengths, not pieces.
+    room for it, and into new ones only when no pack has room. A pack takes as
+    many pieces of a length as its room and the number left call for. Equal
+    packs are held as one pattern with a count, so the work depends on the
+    number of different lengths, not pieces.
     """
-    by_room: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
+    by_room: dict[int, list[tuple[tuple[tuple[int, int], ...], int]]] = defaultdict(list)
     for length in sorted(histogram, reverse=True):
-        left, changed = histogram[length], []
-        for room in sorted((r for r, packs in by_room.items() if packs and r >= length), reverse=True):
-            while left and by_room[room]:
-                pattern, count = by_room[room].pop()
-                filled = min(left, count)
-                if filled < count:
-                    by_room[room].append((pattern, count - filled))
-                changed.append((room - length, ((*pattern, length), filled)))
-                left -= filled
-            if not left:
-                break
-        if left:
-            # One open pack takes as many pieces of this length as its share of
-            # the shorter pieces still to come leaves room for: one.
-            changed.append((capacity - length, ((length,), left)))
-        for room, pack in changed:
-            by_room[room].append(pack)
+        left = histogram[length]
+        while left and (rooms := sorted((r for r, packs in by_room.items() if packs and r >= length), reverse=True)):
+            changed = []
+            for room in rooms:
+                while left and by_room[room]:
+                    pattern, count = by_room[room].pop()
+                    times = min(room // length, max(left // count, 1))
+                    filled = min(left // times, count)
+                    if filled < count:
+                        by_room[room].append((pattern, count - filled))
+                    changed.append((room - times * length, ((*pattern, (length, times)), filled)))
+                    left -= times * filled
+            for room, pack in changed:
+                by_room[room].append(pack)
+        most = capacity // length
+        for times, count in ((most, left // most), (left % most, 1)):
+            if times and count:
+                by_room[capacity - times * length].append((((length, times),), count))
     return [pack for packs in by_room.values() for pack in packs]
 
 
@@ -125,19 +131,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``.
 
     Only the length histogram, at most ``capacity`` rows, reaches the driver.
-    A place in a pattern stands for a range of ranks among the pieces of its
-    length, by which each piece finds its sequence.
+    A length in a pattern stands for a range of ranks among the pieces of that
+    length, dealt in turn to the pattern's packs, by which each piece finds its
+    sequence.
     """
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots, used, sequences = [], defaultdict(int), 0
     for pattern, count in packing_patterns(histogram, capacity):
         offset = 0
-        for length in pattern:
-            slots.append((length, used[length], sequences, offset))
-            used[length] += count
-            offset += length
+        for length, times in pattern:
+            slots.append((length, used[length], sequences, offset, count))
+            used[length] += count * times
+            offset += length * times
         sequences += count
-    lengths, ranks, firsts, offsets = np.array(sorted(slots), dtype=np.int64).reshape(-1, 4).T
+    lengths, ranks, firsts, offsets, packs = np.array(sorted(slots), dtype=np.int64).reshape(-1, 5).T
     rank_bits = 48
     keys = (lengths << rank_bits) | ranks
 
@@ -146,7 +153,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             rank = batch["_rank"].to_numpy()
             slot = np.searchsorted(keys, (batch["length"].to_numpy() << rank_bits) | rank, side="right") - 1
             columns = [batch[x.split()[0]] for x in PIECES.split(", ")]
-            placed = [firsts[slot] + rank - ranks[slot], offsets[slot]]
+            turn, pack = np.divmod(rank - ranks[slot], packs[slot])
+            placed = [firsts[slot] + pack, offsets[slot] + turn * lengths[slot]]
             yield pa.RecordBatch.from_arrays(
                 [*columns, *map(pa.array, placed)], [x.split()[0] for x in PACKED.split(", ")]
             )
