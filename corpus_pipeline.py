@@ -22,8 +22,14 @@ def kept_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language: those without text or without a letter."""
+    """Drop documents in no language: those without text or without a letter.
+
+    Without labels to learn from, no language is known, but text with a letter
+    is still in one, so it stays.
+    """
     model = language.fit(language.training_rows(docs))
+    if not model.languages:
+        return language.with_letters(docs)
     found = language.identify_languages(docs, model)
     return kept_rows(docs, found.where(F.col("lang_pred") != language.UNKNOWN))
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import (
     exact_dedup, language, lempel_ziv, mixing, neighbours, packing, sharding, simhash, suffix_dedup, warc,
 )
@@ -130,6 +131,14 @@ def test_languages_are_told_apart_on_held_out_text(spark, docs, nothing):
     assert language.identify_languages(nothing, model).count() == 0
 
 
+def test_documents_with_a_letter_stay_when_no_language_can_be_learned(spark, docs, rows):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_languages(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    expected = {doc_id for doc_id, text, *_ in rows if any(map(str.isalpha, text or ""))}
+    assert {r["doc_id"] for r in kept.collect()} == expected != set()
+
+
 def test_mix_meets_every_target(docs, nothing):
     taken = mixing.mix_sources(docs)
     sources = taken.groupBy("source").agg(

@@ -144,6 +144,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` has a letter of any script."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [any(map(str.isalpha, text.as_py() or "")) for text in batch["text"]]
+            yield batch.filter(pa.array(found, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def training_rows(docs: DataFrame) -> DataFrame:
     """The labelled documents that are not held out."""
     return docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
