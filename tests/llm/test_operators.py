@@ -131,6 +131,14 @@ def test_languages_are_told_apart_on_held_out_text(spark, docs, nothing):
     assert language.identify_languages(nothing, model).count() == 0
 
 
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    common = [(i, "the house and the garden", "en") for i in range(5000)]
+    rare = [(5000 + i, "das haus und der garten", "de") for i in range(5)]
+    labelled = spark.createDataFrame(common + rare, "doc_id long, text string, lang string")
+    model = language.fit(labelled, training_docs=50)
+    assert model.identify("das haus")[0] == "de" and model.identify("the house")[0] == "en"
+
+
 def test_documents_with_a_letter_stay_when_no_language_can_be_learned(spark, docs, rows):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_languages(spark, unlabelled, "")

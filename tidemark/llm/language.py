@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.tables import documents
 
-#: The model is fitted on about this many labelled documents, picked by a hash
-#: of their id, and remembers this many words per language.
+#: The model is fitted on about this many labelled documents per language, picked
+#: by a hash of their id, and remembers this many words per language.
 TRAINING_DOCS = 20_000
 WORDS_PER_LANGUAGE = 20_000
 GRAM_SIZES = (5, 4, 3, 2, 1)
@@ -94,11 +94,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel:
-    """Fit a model on about ``training_docs`` of the ``labelled`` rows
-    (``doc_id``, ``text``, ``lang``); the driver gets each language's most
-    frequent words only."""
-    share = min(1.0, training_docs / max(labelled.count(), 1))
-    sample = labelled.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 33) < int(share * 2**31))
+    """Fit a model on the ``labelled`` rows (``doc_id``, ``text``, ``lang``):
+    about ``training_docs`` of each language, and all of a language with fewer.
+    The driver gets each language's most frequent words only."""
+    shares = labelled.groupBy("lang").agg((F.lit(float(training_docs)) / F.count(F.lit(1))).alias("_share"))
+    sample = labelled.join(F.broadcast(shares), "lang").where(
+        F.shiftrightunsigned(F.xxhash64("doc_id"), 33) < F.col("_share") * 2**31
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
