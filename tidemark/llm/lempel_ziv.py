@@ -1,4 +1,4 @@
-"""Removing word passages that earlier documents hold, by relative parsing."""
+"""Removing word passages that earlier documents hold, by looking up windows of words."""
 
 from __future__ import annotations
 
@@ -43,13 +43,11 @@ def phrases(texts: Texts):
     return lambda start, windows: hashes[start : start + windows].tobytes()
 
 
-def parse_block(passages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Parse the passages of a block against the block itself as reference.
+def known_phrases(passages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Which 13-word phrases of a block's passages a smaller document of the
+    block also has, and the number of phrases per passage.
 
-    The reference is indexed by its 13-word phrases, each with the smallest
-    document that has it. A factor runs on, greedily, for as long as the next
-    phrase is also known from a smaller document. Every phrase is looked up,
-    those across the end of a factor too, so no boundary hides a match.
+    Every phrase is looked up by its hash, so no boundary hides a match.
     """
     sizes = passages["windows"].to_numpy()
     phrase = np.frombuffer(b"".join(passages["content"].to_pylist()), np.uint64)
@@ -66,9 +64,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Drop from each row of ``docs`` (``doc_id``, ``text``) the words in any run
     of 13 that also starts in a document with a smaller id.
 
-    This is relative Lempel-Ziv parsing with the whole collection as reference.
-    The reference is cut into blocks by anchor, and a passage is parsed against
-    the one block that can hold its matches, not against all of them.
+    The collection is cut into blocks by anchor, and a passage's phrases are
+    looked up in the one block that can hold their matches, not in all of them.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the kept words
     with single spaces) and its ``kept_sha256``. Null texts have no words; runs
@@ -87,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             names = [x.split()[0] for x in CLEANED.split(", ")]
             yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows)))) if rows else batch.slice(0, 0)
 
-    return repeated_spans(docs.select("doc_id", "text"), what, parse_block).mapInArrow(clean, CLEANED)
+    return repeated_spans(docs.select("doc_id", "text"), what, known_phrases).mapInArrow(clean, CLEANED)
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
