@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from tidemark import schemas
 from tidemark.operators.indicators import tick_indicators
+from tidemark.plans import ingest
 from tidemark.plans.analytics import kept_ticks
 from tidemark.plans.clock import RunSettings
 from tidemark.session import fresh_folder
@@ -46,3 +47,12 @@ def test_indicator_windows_need_one_exchange_of_the_rows(spark, sf001):
     final = plan_of(out)
     assert final.count("ShuffleQueryStage") <= 2
     assert "Python" not in final
+
+
+def test_every_snapshot_message_is_published(spark, sf0001, monkeypatch):
+    sent = []
+    monkeypatch.setattr(ingest, "publish_ticks", lambda messages, servers: sent.append((messages.collect(), servers)))
+    ingest.publish_responses(spark, sf0001, "broker:9092")
+    [(messages, servers)] = sent
+    assert servers == "broker:9092" and messages
+    assert sorted(messages) == sorted(ingest.publish_snapshot_ticks(spark, sf0001).collect())
