@@ -239,6 +239,18 @@ def test_archives_return_what_was_written(spark, tmp_path, split):
     }
 
 
+@pytest.mark.parametrize("split", [200, 1 << 20])
+@pytest.mark.parametrize("place", [0, 150])
+def test_a_damaged_record_is_reported(spark, tmp_path, split, place):
+    # Made-up records; the third is corrupted on purpose.
+    records = [bytearray(warc.archive_record(i, "u", b"page %d" % i, None)) for i in range(5)]
+    records[2][place : place + 20] = b"\xff" * 20
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(records))
+    files = spark.createDataFrame([(str(tmp_path / "a.warc.gz"), sum(map(len, records)))], warc.FILES)
+    with pytest.raises(Exception, match="damaged record at byte"):
+        warc.read_archives(files, split).collect()
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16)).astype(np.float32)

@@ -140,7 +140,8 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
     A file is read by as many tasks as it has splits. A task finds the first
     record that starts in its byte range and reads on, past the range's end if
     need be, until a record starts outside. Files may hold any number of
-    records, none included.
+    records, none included. A damaged record stops the job with an error that
+    names its place, so no record after it goes missing unnoticed.
     """
     spark = files.sparkSession
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes))
@@ -154,8 +155,15 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
             for path, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
                 store, inner = open_store(path)
                 with store.open_input_file(inner) as stream:
-                    at, rows, held = first_member(stream, start, start + split_bytes), [], 0
-                    while at is not None and at < start + split_bytes and (found := member(stream, at)):
+                    size, rows, held = stream.size(), [], 0
+                    at = first_member(stream, start, start + split_bytes) if start else 0
+                    while at is not None and at < size:
+                        # The next split looks for its first record, so this one makes sure that it begins here.
+                        inside = at < start + split_bytes
+                        if not (found := member(stream, at, whole=inside)):
+                            raise ValueError(f"{path} has a damaged record at byte {at}")
+                        if not inside:
+                            break
                         content, at = found
                         headers, payload = parse_record(content)
                         rows.append({"headers": list(headers.items()), "payload": payload})
