@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from tidemark.operators import freshness as fr
+from tidemark.plans.analytics import kept_ticks
+from tidemark.plans.clock import RunSettings, Schedule
+from tidemark.plans.schedule import scheduled_ticks
 
 AS_OF = dt.datetime(2024, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -39,4 +42,14 @@ def test_unknown_date_is_kept_by_the_partition_filter(spark):
         [(AS_OF, None), (AS_OF, AS_OF.date()), (AS_OF - dt.timedelta(days=3), (AS_OF - dt.timedelta(days=3)).date())],
         "event_time timestamp, event_date date",
     )
-    assert fr.lookback_filter(df, AS_OF).count() == 2
+    assert fr.lookback_filter(df, AS_OF, date_col="event_date").count() == 2
+
+
+def test_a_wrongly_filed_date_hides_no_quote(spark):
+    rows = [("e", AS_OF, None, "p", "a", "A", 1.0, AS_OF, 0, 0, AS_OF.date() - dt.timedelta(days=1))]
+    lake = spark.createDataFrame(
+        rows, "event_id string, event_time timestamp, producer_time timestamp, producer_id string, id string, symbol string, "
+              "current_price double, kafka_timestamp timestamp, partition int, offset long, event_date date")
+    assert kept_ticks(lake, RunSettings(as_of=AS_OF)).count() == 1
+    hour = Schedule(start=AS_OF, end=AS_OF + dt.timedelta(minutes=2))
+    assert scheduled_ticks(lake, hour).count() == 2

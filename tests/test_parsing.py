@@ -149,7 +149,7 @@ def test_text_after_an_object_makes_it_broken(spark):
     from tidemark.functions.json import json_object
 
     # Made-up messages with something left over after the object.
-    broken = ['{"a":1} xx', '{"a":1}}', '{"a":1}{"a":2}', '{"a":1},0', '{"a":1}]', '{"a":1},{"a":2}', '{"a":1']
+    broken = ['{"a":1},0]', '{"a":[1]},0]', '{"a":1}},0]', '{"a":1} xx', '{"a":1}}', '{"a":1}{"a":2}', '{"a":1},0', '{"a":1}]', '{"a":1},{"a":2}', '{"a":1']
     rows = spark.createDataFrame([(t,) for t in [*broken, ' {"a":1} ', "{}"]], "text string")
     found = rows.where(json_object(F.col("text")).isNotNull()).collect()
     assert [r["text"] for r in found] == [' {"a":1} ', "{}"]

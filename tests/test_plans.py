@@ -28,7 +28,7 @@ def plan_of(df) -> str:
 def test_run_prunes_date_partitions_and_pushes_filters(spark, sf001):
     folder = fresh_folder(spark, "test-plan-lake")
     append_partitioned(TableRoot(spark, sf001).lake_ticks.select(*schemas.LAKE_COLUMNS), folder, "event_date")
-    plan = plan_of(kept_ticks(lake_scan(spark, folder), RunSettings()))
+    plan = plan_of(kept_ticks(lake_scan(spark, folder), RunSettings(true_dates=True)))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "PartitionFilters: []" not in scan and "event_date" in scan.split("PartitionFilters:")[1]
     assert "LessThanOrEqual(kafka_timestamp" in scan and "GreaterThanOrEqual(event_time" in scan

@@ -8,9 +8,11 @@ from support import assert_same, duck
 
 from tidemark.plans import (
     analytics,
+    delivery,
     health,
     ingest,
     lake,
+    market,
     reference_sql,
     reference_sql_names,
     schedule,
@@ -59,6 +61,13 @@ JOBS = {
     "bronze_merge_plan": lake.bronze_merge_plan,
     "quote_spacing_profile": lake.quote_spacing_profile,
     "asset_quote_gaps": lake.asset_quote_gaps,
+    "price_move_episodes": market.price_move_episodes,
+    "market_overview": market.market_overview,
+    "lead_asset_beta": market.lead_asset_beta,
+    "lake_repair": delivery.lake_repair,
+    "quote_delivery_audit": delivery.quote_delivery_audit,
+    "event_quote_staleness": delivery.event_quote_staleness,
+    "restore_lost_quotes": lambda spark, root: delivery.restore_lost_quotes(spark, root).drop("event_id", "producer_id"),
     "stage_outages": health.stage_outages,
     "ingest_with_quarantine": streams.ingest_with_quarantine,
     "parse_tick_records": ingest.parse_tick_records,

@@ -32,13 +32,17 @@ def _json_value(text: Column, opening: str) -> Column:
 
     The parser stops after the first value. The text is therefore read as the
     first of two array items; if anything follows the value in it, the second
-    item is not where it should be."""
+    item is not where it should be. Only text that closes the array itself gets
+    past that, so text with a closing bracket must also parse as the value of
+    an object, which it cannot close at the same time."""
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     alone = lambda v: F.when(
         (F.try_variant_get(v, "$[1]", "string") == "0") & F.variant_get(v, "$[2]", "variant").isNull(),
         F.variant_get(v, "$[0]", "variant"),
     )
-    return F.when(text.rlike(opening), F.element_at(F.transform(F.array(pair), alone), 1))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    whole = ~F.contains(text, F.lit("]")) | member.isNotNull()
+    return F.when(text.rlike(opening) & whole, F.element_at(F.transform(F.array(pair), alone), 1))
 
 
 def with_json_object(text: Column, use) -> Column:

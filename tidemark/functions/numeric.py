@@ -21,6 +21,11 @@ def valid_number(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
+def finite(value: Column) -> Column:
+    """True for a number that is neither null, NaN nor infinite."""
+    return F.coalesce(F.abs(value) < F.lit(float("inf")), F.lit(False))
+
+
 def threshold_band(value: Column, steps: Sequence[tuple[float, str]]) -> Column:
     """Label a value with the highest step it reaches.
 

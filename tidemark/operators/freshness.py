@@ -36,14 +36,15 @@ def visible_at(df: DataFrame, as_of, arrival: str = "kafka_timestamp") -> DataFr
 
 def lookback_filter(
     df: DataFrame, as_of, lookback: dt.timedelta = LOOKBACK,
-    time_col: str = "event_time", date_col: str | None = "event_date",
+    time_col: str = "event_time", date_col: str | None = None,
 ) -> DataFrame:
     """Keep rows with ``event_time >= as_of - lookback``; there is no upper
-    bound, so future-dated quotes stay. The same bound on the date partition
-    column lets the scan skip whole partitions."""
+    bound, so future-dated quotes stay. File statistics on the time let the scan
+    skip what is older. Where ``date_col`` surely holds the UTC date of that
+    time, the same bound on it skips whole partitions."""
     lower = as_instant(as_of) - lookback
     out = df.filter(F.col(time_col) >= ts_literal(lower))
-    if date_col and date_col in df.columns:
+    if date_col:
         out = out.filter(date_at_least(F.col(date_col), lower.date()))
     return out
 

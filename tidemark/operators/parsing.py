@@ -22,11 +22,12 @@ from tidemark.functions.time import iso_timestamp
 QUARANTINE_REASONS = ("empty", "malformed", "no_event_id", "no_id", "bad_event_time")
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Payload as text (null when not UTF-8) beside the record position."""
+def decode_records(records: DataFrame, *extra: str) -> DataFrame:
+    """Payload as text (null when not UTF-8) beside the record position and the
+    columns named in ``extra``."""
     return records.select(
         utf8_text(F.col("value")).alias("text"), "value",
-        F.col("timestamp").alias("kafka_timestamp"), "partition", "offset",
+        F.col("timestamp").alias("kafka_timestamp"), "partition", "offset", *extra,
     )
 
 
@@ -42,24 +43,25 @@ def message_fields(message: Column) -> list[Column]:
     return out
 
 
-def parse_ticks(decoded: DataFrame) -> DataFrame:
+def parse_ticks(decoded: DataFrame, *extra: str) -> DataFrame:
     """Raw-lake rows from decoded records: the twelve fields with quote and
     send times parsed to UTC instants, the record's time, partition and
     offset, and the UTC date of the quote time. Broken, empty or non-object
-    payloads give null fields; the record is kept."""
+    payloads give null fields; the record is kept. Columns named in ``extra``
+    come last."""
     parsed = decoded.withColumn("_msg", json_object(F.col("text")))
-    fields = parsed.select(*message_fields(F.col("_msg")), "kafka_timestamp", "partition", "offset")
-    return times_and_date(fields)
+    fields = parsed.select(*message_fields(F.col("_msg")), "kafka_timestamp", "partition", "offset", *extra)
+    return times_and_date(fields, *extra)
 
 
-def times_and_date(fields: DataFrame) -> DataFrame:
+def times_and_date(fields: DataFrame, *extra: str) -> DataFrame:
     """Parse ``event_time`` and ``producer_time`` text; add ``event_date``.
     ``last_updated`` stays text."""
     typed = fields.withColumns({
         "event_time": iso_timestamp(F.col("event_time")),
         "producer_time": iso_timestamp(F.col("producer_time")),
     })
-    return typed.withColumn("event_date", F.to_date("event_time")).select(*schemas.LAKE_COLUMNS)
+    return typed.withColumn("event_date", F.to_date("event_time")).select(*schemas.LAKE_COLUMNS, *extra)
 
 
 def quarantine_reason(decoded: DataFrame) -> DataFrame:

@@ -68,14 +68,13 @@ def offset_gaps(lake: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 
 
 def date_partition_counts(lake: DataFrame) -> DataFrame:
-    """Rows, distinct ids and time span per date partition; the partition of
-    unknown date is a row of its own, with no time span."""
-    known = F.col("event_date").isNotNull()
+    """Rows, distinct ids and time span per date partition; rows of unknown
+    date, some of which have a quote time, form a partition of their own."""
     return lake.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id").alias("assets"),
-        F.min(F.when(known, F.col("event_time"))).alias("first_event"),
-        F.max(F.when(known, F.col("event_time"))).alias("last_event"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
     )
 
 

@@ -24,7 +24,8 @@ RUN_TICK_COLUMNS = (
 
 def read_set(lake: DataFrame, run: RunSettings) -> DataFrame:
     """Lake rows a run reads: landed by ``as_of`` and inside the lookback."""
-    return fr.lookback_filter(fr.visible_at(lake, run.as_of), run.as_of, run.lookback)
+    date_col = "event_date" if run.true_dates else None
+    return fr.lookback_filter(fr.visible_at(lake, run.as_of), run.as_of, run.lookback, date_col=date_col)
 
 
 def graded_ticks(lake: DataFrame, run: RunSettings) -> DataFrame:

@@ -16,23 +16,33 @@ from tidemark.operators.freshness import FRESH_SEC, LATE_SEC, LOOKBACK, as_insta
 AS_OF = as_instant("2026-03-02T04:00:00Z")
 SCHEDULE_START = as_instant("2026-03-02T03:00:00Z")
 EVERY = dt.timedelta(minutes=2)
+# A whole quarter of a day of runs, for making up those that never happened.
+QUARTER_START = as_instant("2026-03-02T00:00:00Z")
+QUARTER_END = as_instant("2026-03-02T06:00:00Z")
 # Stamp given to quotes loaded into the events table outside a scheduled run.
 BACKFILL_AT = as_instant("2026-03-02T06:30:00Z")
 
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Parameters of one analytics run."""
+    """Parameters of one analytics run.
+
+    ``true_dates`` says that every row of the lake is filed under the UTC date of
+    its quote time, as in a lake that the ingest or a repair has written. Runs then
+    skip whole date partitions; otherwise only the quote time decides.
+    """
 
     as_of: dt.datetime = AS_OF
     lookback: dt.timedelta = LOOKBACK
     fresh_sec: int = FRESH_SEC
     late_sec: int = LATE_SEC
+    true_dates: bool = False
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Runs at ``start``, ``start + every``, ... up to and including ``end``."""
+    """Runs at ``start``, ``start + every``, ... up to and including ``end``;
+    ``true_dates`` as in ``RunSettings``."""
 
     start: dt.datetime = SCHEDULE_START
     end: dt.datetime = AS_OF
@@ -40,6 +50,7 @@ class Schedule:
     lookback: dt.timedelta = LOOKBACK
     fresh_sec: int = FRESH_SEC
     late_sec: int = LATE_SEC
+    true_dates: bool = False
 
     @property
     def runs(self) -> int:
@@ -49,4 +60,4 @@ class Schedule:
         return self.start + index * self.every
 
     def settings(self, index: int) -> RunSettings:
-        return RunSettings(self.as_of(index), self.lookback, self.fresh_sec, self.late_sec)
+        return RunSettings(self.as_of(index), self.lookback, self.fresh_sec, self.late_sec, self.true_dates)

@@ -1,5 +1,4 @@
--- Rows, assets and time span per date partition of the lake; no span for the unknown date.
+-- Rows, assets and time span per date partition of the lake, the unknown date included.
 SELECT event_date, count(*) AS "rows", count(DISTINCT id) AS assets,
-       CASE WHEN event_date IS NOT NULL THEN min(event_time) END AS first_event,
-       CASE WHEN event_date IS NOT NULL THEN max(event_time) END AS last_event
+       min(event_time) AS first_event, max(event_time) AS last_event
 FROM lake_ticks GROUP BY event_date

@@ -46,10 +46,10 @@ def runs_reading(lake: DataFrame, schedule: Schedule, kept_only: bool = True) ->
     lookback = int(schedule.lookback.total_seconds() * 1_000_000)
     lowest = fr.as_instant(schedule.start) - schedule.lookback
     rows = lake.filter(
-        (F.col("kafka_timestamp") <= fr.ts_literal(schedule.end))
-        & (F.col("event_time") >= fr.ts_literal(lowest))
-        & fr.date_at_least(F.col("event_date"), lowest.date())
+        (F.col("kafka_timestamp") <= fr.ts_literal(schedule.end)) & (F.col("event_time") >= fr.ts_literal(lowest))
     )
+    if schedule.true_dates:
+        rows = rows.filter(fr.date_at_least(F.col("event_date"), lowest.date()))
     arrival, quoted = F.unix_micros("kafka_timestamp"), F.unix_micros("event_time")
     first = F.greatest(F.lit(0), F.ceil((arrival - F.lit(start)) / F.lit(step)))
     last = F.floor((quoted + F.lit(lookback) - F.lit(start)) / F.lit(step))

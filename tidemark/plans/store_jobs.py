@@ -12,12 +12,21 @@ from tidemark import schemas
 from tidemark.operators.dedup import newest_records
 from tidemark.operators.freshness import ts_literal
 from tidemark.operators.indicators import latest_per_key, tick_indicators
+from tidemark.operators.keyed import new_keys
 from tidemark.operators.ranking import top_gainers, top_losers
 from tidemark.operators.tables import events_table, latest_table, metadata_table, metrics_table
 from tidemark.plans import analytics as an
-from tidemark.plans.clock import BACKFILL_AT, RunSettings, Schedule
+from tidemark.plans.clock import BACKFILL_AT, QUARTER_END, QUARTER_START, RunSettings, Schedule
 from tidemark.plans.lake import unique_quotes
-from tidemark.plans.schedule import current_leaderboard_of, leaderboard_rankings
+from tidemark.plans.schedule import (
+    RUN,
+    current_leaderboard_of,
+    first_written,
+    leaderboard_rankings,
+    metadata_after,
+    scheduled_indicators,
+    scheduled_ticks,
+)
 from tidemark.session import fresh_folder
 from tidemark.sources.store import Dataset, remove_staged
 from tidemark.sources.tables import TableRoot
@@ -207,3 +216,36 @@ def merge_lake_into_bronze(lake: DataFrame, bronze: Dataset) -> DataFrame:
     bronze.ensure()
     bronze.merge(newest_records(lake))
     return bronze.read()
+
+
+def missed_runs(events: DataFrame, schedule: Schedule) -> list[int]:
+    """Numbers of the scheduled runs in whose interval nothing was stored."""
+    start, every = F.unix_micros(ts_literal(schedule.start)), int(schedule.every.total_seconds() * 1_000_000)
+    place = F.floor((F.unix_micros("ingestion_time") - start) / every)
+    due = events.select(place.alias("run")).where(F.col("run").between(0, schedule.runs - 1))
+    # One number per run that happened, so no more than the schedule has.
+    return sorted(set(range(schedule.runs)) - {r["run"] for r in due.distinct().collect()})
+
+
+def make_up_missed_runs(lake: DataFrame, store: ServingStore,
+                        schedule: Schedule = Schedule(QUARTER_START, QUARTER_END)) -> DataFrame:
+    """Make up every run of ``schedule`` that stored nothing, as if each had
+    happened at its time: store its events, metadata and metrics where their keys
+    are absent, and return the new events. The latest snapshot stays.
+
+    All runs are computed in one plan, where the earliest run that keeps a quote
+    stores it. A second catch-up finds every quote stored and adds nothing."""
+    store.ensure()
+    spark, staging = lake.sparkSession, []
+    missed = missed_runs(store.events.read(), schedule)
+    ticks = _stage(spark, scheduled_ticks(lake, schedule).where(F.col(RUN).isin(missed)), staging)
+    events = events_table(first_written(ticks, schemas.EVENTS_KEY))
+    added = fresh_folder(spark, "made-up-events")
+    new_keys(store.events.read(), events, schemas.EVENTS_KEY).write.parquet(added)
+    added = spark.read.schema(schemas.EVENTS).parquet(added)
+    store.metadata.insert_if_absent(metadata_after(ticks))
+    metrics = first_written(scheduled_indicators(ticks), schemas.METRICS_KEY)
+    store.metrics.insert_if_absent(metrics_table(metrics), bounds=["event_time"])
+    store.events.append(added)
+    remove_staged(spark, staging)
+    return added

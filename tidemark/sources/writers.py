@@ -40,6 +40,17 @@ def replace_dataset(df: DataFrame, path: str, partition_by: str | Sequence[str]
     writer.parquet(path)
 
 
+def write_compacted(df: DataFrame, path: str, partition_by: str, order_by: Sequence[str], files: int) -> None:
+    """Write ``df`` to the new dataset ``path`` in about ``files`` files, and at
+    most one more per partition. Rows are dealt out by ranges of partition and
+    order, so a large partition gets several files of like size, small ones one
+    each, and every file covers a short stretch that scans can skip."""
+    _timestamps_as_micros(df.sparkSession)
+    order = [partition_by, *order_by]
+    rows = df.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    rows.write.mode("error").options(**PARQUET_OPTIONS).partitionBy(partition_by).parquet(path)
+
+
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Append rows to a relational table."""
     df.write.jdbc(url, table, mode="append", properties=properties or {})
