@@ -68,6 +68,9 @@ JOBS = {
     "quote_delivery_audit": delivery.quote_delivery_audit,
     "event_quote_staleness": delivery.event_quote_staleness,
     "restore_lost_quotes": lambda spark, root: delivery.restore_lost_quotes(spark, root).drop("event_id", "producer_id"),
+    "poll_to_topic_delay": streams.poll_to_topic_delay,
+    "live_minute_volume": streams.live_minute_volume,
+    "live_feed_alerts": streams.live_feed_alerts,
     "stage_outages": health.stage_outages,
     "ingest_with_quarantine": streams.ingest_with_quarantine,
     "parse_tick_records": ingest.parse_tick_records,

@@ -45,6 +45,14 @@ RECORD = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# Landed API polls: the response to one request each.
+RESPONSE = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("status_code", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 # Raw lake and bronze table: the message with parsed times, then record fields.
 LAKE = T.StructType([
     T.StructField("event_id", T.StringType()),
