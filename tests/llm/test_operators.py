@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import zlib
@@ -267,3 +268,67 @@ def test_nearest_vectors_match_brute_force(spark):
         hits += len({r["vec_id"] for r in found if r["query_id"] == query} & set(best.tolist()))
     assert len(found) == 300 and hits >= 270
     assert neighbours.nearest(table.limit(0), table.limit(0), 10).count() == 0
+
+
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    passage = " ".join(prose(7, 40))
+    rows = [(None, passage), (3, f"{passage} end"), (3, "short"), (3, None), (None, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    words = sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in lempel_ziv.remove_repeated_passages(docs).collect())
+    assert words == [(0, 1, 0), (0, 40, 0), (3, 0, 0), (3, 1, 0), (3, 41, 40)]
+    data = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in suffix_dedup.remove_repeated_strings(docs).collect())
+    size = len(passage)
+    assert data == [(0, 5, 0), (0, size, 0), (3, 0, 0), (3, 5, 0), (3, size + 4, size)]
+
+
+def test_callers_keep_their_columns_whatever_the_names(spark, docs):
+    names = ["_key", "_value", "_block", "_total", "_within", "_earlier", "_before", "_kept", "source_key", "a.b", "weight"]
+    extra = docs.select("*", *(F.lit(name).alias(name) for name in names))
+    results = [
+        sharding.assign_shards(extra, "doc_id", [1.0, 1.0]), mixing.mix_sources(extra), mixing.mixed_documents(extra),
+        corpus_pipeline.kept_rows(extra, extra.where("doc_id > 3")),
+    ]
+    for result in results:
+        found = result.select(*(f"`{name}`" for name in names)).distinct().collect()
+        assert [tuple(row) for row in found] == [tuple(names)]
+
+
+def test_every_word_of_the_training_texts_is_known(spark):
+    # More words than any ranking by frequency would keep; each occurs once.
+    letters = lambda i: "".join(chr(97 + int(d)) for d in f"{i:06d}")
+    rows = [(i, " ".join(letters(i * 500 + k) for k in range(500)), "aa") for i in range(60)]
+    rows += [(100 + i, "kkkkkk " * 9, "bb") for i in range(3)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(model.words) == 30_001 and letters(29_999) in model.words
+
+
+def test_language_scores_match_a_plain_calculation(spark):
+    rows = [(0, "ab ab cd", "x"), (1, "ab ef", "y")]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    # Counts of the words ab, cd, ef in x and y, each with half a count added.
+    counts = np.array([[2, 1], [1, 0], [0, 1]]) + 0.5
+    known = np.log(counts / counts.sum(axis=0))
+    score = lambda logs: np.exp(logs) / np.exp(logs).sum()
+    assert model.identify("ab AB cd")[1] == pytest.approx(score(2 * known[0] + known[1]).max())
+    # Unseen, with no known run of five to three signs; of the runs of two, " a" and "ab" are known.
+    runs = {}
+    for text, lang, n in (("ab", 0, 2), ("cd", 0, 1), ("ab", 1, 1), ("ef", 1, 1)):
+        for i in range(3):
+            runs.setdefault(f" {text} "[i : i + 2], np.full(2, 0.5))[lang] += n
+    logs = np.log(np.array(list(runs.values())) / sum(runs.values()))
+    found = [logs[list(runs).index(run)] for run in (" a", "f ")]
+    assert model.identify("axf")[1] == pytest.approx(score(np.mean(found, axis=0)).max())
+
+
+def test_archives_keep_every_field_and_other_records(spark, tmp_path):
+    assert warc.open_store("file:///a/b")[1] == "/a/b"
+    head = b"WARC/1.1\r\nWARC-Type: conversion\r\nContent-Type: text/plain\r\nContent-Length: 8\r\n\r\n"
+    assert warc.parse_record(head + b"a\r\n\r\nbcd\r\n\r\n")[1] == b"a\r\n\r\nbcd"
+    pages = [(1, "u", "é"), (2, "u", None), (3, "u", "é"), (9, "u", ""), (None, "u", "x")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r["page_id"]: tuple(r)[1:] for r in warc.page_archive(spark, str(tmp_path)).collect()}
+    sha1 = lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    assert found == {
+        1: (2, sha1("é"), "revisit", 3), 3: (2, sha1("é"), "response", None), 2: (0, sha1(""), "revisit", 9),
+        9: (0, sha1(""), "response", None), None: (1, sha1("x"), "response", None),
+    }

@@ -9,15 +9,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import documents
 
 #: The model is fitted on about this many labelled documents per language, picked
-#: by a hash of their id, and remembers this many words per language.
-TRAINING_DOCS = 20_000
-WORDS_PER_LANGUAGE = 20_000
+#: by a hash of their id, and remembers all of their words.
+TRAINING_DOCS = 5_000
 GRAM_SIZES = (5, 4, 3, 2, 1)
 SMOOTHING = 0.5
 
@@ -96,7 +95,7 @@ def held_out(doc_id: Column) -> Column:
 def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel:
     """Fit a model on the ``labelled`` rows (``doc_id``, ``text``, ``lang``):
     about ``training_docs`` of each language, and all of a language with fewer.
-    The driver gets each language's most frequent words only."""
+    The driver gets the words of these documents, so their number bounds the model."""
     shares = labelled.groupBy("lang").agg((F.lit(float(training_docs)) / F.count(F.lit(1))).alias("_share"))
     sample = labelled.join(F.broadcast(shares), "lang").where(
         F.shiftrightunsigned(F.xxhash64("doc_id"), 33) < F.col("_share") * 2**31
@@ -114,12 +113,8 @@ def fit(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageMode
             )
 
     counts = sample.select("lang", "text").mapInArrow(count, "lang string, word string, n long")
-    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    top = (
-        counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-        .withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= WORDS_PER_LANGUAGE)
-    )
-    return LanguageModel({(r["lang"], r["word"]): r["n"] for r in top.select("lang", "word", "n").collect()})
+    totals = counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    return LanguageModel({(r["lang"], r["word"]): r["n"] for r in totals.collect()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm.passages import FACTOR, Texts, Windows, covered, gram_hashes, mixed, repeated_spans
+from tidemark.llm.passages import FACTOR, Texts, Windows, covered, gram_hashes, mixed, repeated_spans, with_own_ids
 from tidemark.llm.tables import documents
 
 FACTOR_WORDS = 13
@@ -69,7 +69,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the kept words
     with single spaces) and its ``kept_sha256``. Null texts have no words; runs
-    repeated within one document stay; rows that repeat an id are one document.
+    repeated within one document stay. Rows that share an id are documents of
+    their own, in the order of their texts; those without an id come first.
     """
     what = Windows(word_hashes, phrases, FACTOR_WORDS, ANCHOR_WORDS, within=False)
 
@@ -84,7 +85,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             names = [x.split()[0] for x in CLEANED.split(", ")]
             yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows)))) if rows else batch.slice(0, 0)
 
-    return repeated_spans(docs.select("doc_id", "text"), what, known_phrases).mapInArrow(clean, CLEANED)
+    return with_own_ids(docs, lambda rows: repeated_spans(rows, what, known_phrases).mapInArrow(clean, CLEANED))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.running import running_total
-from tidemark.llm.tables import documents, quoted, word_count
+from tidemark.llm.tables import documents, free_names, quoted, word_count
 
 #: No source, and so no document, is read more often than this.
 MAX_EPOCHS = 3
@@ -63,25 +63,26 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     Null sources are one source, the last; null and empty texts give nothing;
     a repeated row counts each time. Columns with the added names are replaced.
     """
+    source, before = free_names(docs.columns, "source_key", "_before")
     sized = docs.withColumns(
         {
             "size": word_count(F.col("text")),
             # Ordered like the source by code point, with null last.
-            "source_key": F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1")),
+            source: F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1")),
         }
     ).drop("source_size", "target", "taken")
-    sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    sizes = sized.groupBy(F.col(source).alias("source_key")).agg(F.sum("size").alias("source_size"))
     placed = running_total(
-        sized, ["source_key"], F.xxhash64(F.lit(seed), "doc_id"), ["doc_id", "size"], F.col("size"), "_before"
+        sized, [source], F.xxhash64(F.lit(seed), "doc_id"), ["doc_id", "size"], F.col("size"), before
     )
     budget = F.round("target").cast("long")
     epochs = F.coalesce(F.floor(F.try_divide(budget, F.col("source_size"))), F.lit(0))
-    rest = budget - epochs * F.col("source_size") - F.col("_before")
+    rest = budget - epochs * F.col("source_size") - F.col(before)
     last = F.greatest(F.lit(0), F.least(rest, F.col("size")))
     return (
-        placed.join(source_targets(sizes), "source_key")
+        placed.join(source_targets(sizes).withColumnRenamed("source_key", source), source)
         .withColumn("taken", (epochs * F.col("size") + last).cast("long"))
-        .drop("source_key", "_before")
+        .drop(source, before)
     )
 
 

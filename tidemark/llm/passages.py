@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrow_groups import whole_groups
+from tidemark.session import stage_table
 
 #: Texts are worked on in slices of about this size; a longer text is one slice.
 SLICE_BYTES = 2 << 20
@@ -233,6 +234,22 @@ def repeated_spans(
     return docs.join(spans, "doc_id", "left")
 
 
+def with_own_ids(docs: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``clean(docs)`` for ``docs`` (``doc_id``, ``text``) whose ids may be null or
+    repeat. Only then are rows numbered first: by id, null first, and text."""
+    docs = docs.select("doc_id", "text")
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
+    if shared.isEmpty():
+        return clean(docs)
+    # These numbers ascend from range to range and within each.
+    numbered = stage_table(
+        docs.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered")
+    cleaned = clean(numbered.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    rest = [c for c in cleaned.columns if c != "row"]
+    return cleaned.join(numbered.select("row", "doc_id"), "row").select("doc_id", *rest)
+
+
 def covered(size: int, spans: list[dict] | None) -> np.ndarray:
     """Which of ``size`` symbols lie in any of ``spans``."""
     edges = np.zeros(size + 1, np.int64)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import free_names, quoted
+
 #: A group's rows are numbered in this many blocks of key range. The blocks,
 #: not the groups, are the unit of work, so one group may hold most rows.
 BLOCK_BITS = 10
@@ -25,20 +27,22 @@ def running_total(
     from 0. ``rows`` is evaluated twice, the first time only for the columns
     that the totals need.
     """
-    keyed = rows.withColumns({"_key": key, "_value": value.cast("long")}).withColumn(
-        "_block", F.shiftright("_key", 64 - BLOCK_BITS)
+    key_, value_, block, total, earlier, within = free_names(
+        [*rows.columns, name], "_key", "_value", "_block", "_total", "_earlier", "_within")
+    keyed = rows.withColumns({key_: key, value_: value.cast("long")}).withColumn(
+        block, F.shiftright(key_, 64 - BLOCK_BITS)
     )
-    place = [*groups, "_block"]
-    earlier = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    place = [*groups, block]
+    before = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     totals = (
         keyed.groupBy(*place)
-        .agg(F.sum("_value").alias("_total"))
-        .select(*place, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_earlier"))
+        .agg(F.sum(value_).alias(total))
+        .select(*place, F.coalesce(F.sum(total).over(before), F.lit(0)).alias(earlier))
     )
-    within = Window.partitionBy(*place).orderBy("_key", *ties).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*place).orderBy(key_, *ties).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        keyed.withColumn("_within", F.coalesce(F.sum("_value").over(within), F.lit(0)))
+        keyed.withColumn(within, F.coalesce(F.sum(value_).over(inside), F.lit(0)))
         .join(totals, place)
-        .withColumn(name, F.col("_earlier") + F.col("_within"))
-        .select(*rows.columns, name)
+        .withColumn(name, F.col(earlier) + F.col(within))
+        .select(*map(quoted, rows.columns), name)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.running import running_total
-from tidemark.llm.tables import documents
+from tidemark.llm.tables import documents, quoted
 
 SHARDS = 16
 
@@ -41,6 +41,7 @@ def assign_shards(
     Repeated keys share a shard and get slots of their own; a null key has a
     defined shard; an empty table stays empty.
     """
+    key = quoted(key)
     placed = records.withColumns(
         {
             "shard": rendezvous_shard(F.col(key), weights),

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm.passages import FACTOR, Texts, Windows, covered, mixed, repeated_spans
+from tidemark.llm.passages import FACTOR, Texts, Windows, covered, mixed, repeated_spans, with_own_ids
 from tidemark.llm.tables import documents
 
 REPEAT_BYTES = 100
@@ -97,7 +97,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs), ``kept_bytes`` (a cut may fall inside a character) and its
-    ``kept_sha256``. Null texts are empty; ids must not repeat.
+    ``kept_sha256``. Null texts are empty. Rows that share an id are documents of
+    their own, in the order of their texts; those without an id come first.
     """
     what = Windows(byte_hashes, strings, REPEAT_BYTES, ANCHOR_BYTES, within=True)
 
@@ -113,7 +114,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
             names = [x.split()[0] for x in CLEANED.split(", ")]
             yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows)))) if rows else batch.slice(0, 0)
 
-    return repeated_spans(docs.select("doc_id", "text"), what, repeats_in_block).mapInArrow(clean, CLEANED)
+    return with_own_ids(docs, lambda rows: repeated_spans(rows, what, repeats_in_block).mapInArrow(clean, CLEANED))
 
 
 def document_strings(spark: SparkSession, root: str) -> DataFrame:

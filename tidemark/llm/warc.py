@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import urllib.parse
 import uuid
 import zlib
@@ -28,7 +29,9 @@ RECORDS = "headers map<string,string>, payload binary"
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
+    """The file system of a path or URI, and the path within it. Spark's name for
+    S3 folders, ``s3a``, is understood too."""
+    path = re.sub("^s3[an]:", "s3:", path)
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
@@ -126,11 +129,13 @@ def first_member(stream, start: int, end: int) -> int | None:
 
 
 def parse_record(content: bytes) -> tuple[dict[str, str], bytes]:
-    """A record's headers and the payload of its HTTP message."""
+    """A record's headers and the payload of its HTTP message. Records of another
+    kind, such as conversions to plain text, are payload throughout."""
     head, _, rest = content.partition(b"\r\n\r\n")
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[: int(headers["Content-Length"])]
-    return headers, block.partition(b"\r\n\r\n")[2]
+    http = headers.get("Content-Type", "").startswith("application/http")
+    return headers, block.partition(b"\r\n\r\n")[2] if http else block
 
 
 def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -195,7 +200,7 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     write_archives(mark_revisits(spark.read.parquet(f"{root}/pages.parquet")), folder).write.parquet(f"{folder}/files")
     records = read_archives(spark.read.parquet(f"{folder}/files"))
     header = lambda name: F.col("headers")[name]
-    page = lambda name: F.regexp_extract(header(name), r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    page = lambda name: F.regexp_extract(header(name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     response = header("WARC-Type") == "response"
     return records.select(
         page("WARC-Record-ID").alias("page_id"),
