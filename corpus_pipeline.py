@@ -17,8 +17,9 @@ from tidemark.session import fresh_folder
 
 def kept_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``kept``, a null id included."""
-    ids = kept.select(F.col("doc_id").alias("_kept"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    [name] = tables.free_names(docs.columns, "_kept")
+    ids = kept.select(F.col("doc_id").alias(name))
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
