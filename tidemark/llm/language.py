@@ -16,7 +16,7 @@ from tidemark.llm.tables import documents
 
 #: The model is fitted on about this many labelled documents per language, picked
 #: by a hash of their id, and remembers all of their words.
-TRAINING_DOCS = 5_000
+TRAINING_DOCS = 1_000
 GRAM_SIZES = (5, 4, 3, 2, 1)
 SMOOTHING = 0.5
 
