@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.plans.clock import RunSettings
-from tidemark.plans.store_jobs import ServingStore, run_analytics
+from tidemark.plans.clock import RunSettings, Schedule
+from tidemark.plans.store_jobs import ServingStore, make_up_missed_runs, run_analytics, store_status
 from tidemark.session import fresh_folder
 
 AS_OF = dt.datetime(2024, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -52,3 +52,20 @@ def test_only_too_late_rows_empty_the_snapshot(spark):
     quiet = counts(run_analytics(lake(spark, [("e3", "d", 5000, 1.0)]), store, RunSettings(as_of=AS_OF)))
     assert set(quiet.values()) == {0}
     assert store.latest.read().count() == 0 and store.events.read().filter(F.col("id") == "d").count() == 0
+
+
+def test_missed_runs_are_made_up_once(spark):
+    store = ServingStore(spark, fresh_folder(spark, "test-run"))
+    rows = lake(spark, [("e1", "a", 30, 1.0), ("e2", "a", 150, 2.0), ("e3", "b", 150, 3.0), ("e4", "b", 500, 4.0)])
+    every = dt.timedelta(minutes=2)
+    # Of the runs 4, 2 and 0 minutes before noon, only the one in the middle happened.
+    run_analytics(rows, store, RunSettings(as_of=AS_OF - every))
+    latest = sorted(store.latest.read().collect())
+    store.events.replace(store.events.read().filter("event_id <> 'e3'"))
+    hour = Schedule(start=AS_OF - 2 * every, end=AS_OF)
+    added = {(r["event_id"], r["ingestion_time"]) for r in make_up_missed_runs(rows, store, hour).collect()}
+    assert added == {("e1", AS_OF.replace(tzinfo=None)), ("e3", AS_OF.replace(tzinfo=None))}
+    assert make_up_missed_runs(rows, store, hour).count() == 0
+    assert sorted(store.latest.read().collect()) == latest
+    assert store.metadata.read().count() == store.metrics.read().count() == 4
+    assert store_status(store) == {"last_run_id": int(AS_OF.timestamp()), "event_count": 4}

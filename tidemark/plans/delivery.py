@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import delivery as dl
+from tidemark.operators.dedup import distinct_rows
 from tidemark.operators.messages import lake_rows_from_quotes
 from tidemark.operators.parsing import decode_records, parse_ticks, quote_elements
 from tidemark.session import fresh_folder
@@ -50,7 +51,8 @@ def repair_lake(lake: DataFrame, target: str, file_rows: int = FILE_ROWS) -> Non
     The old lake is only read. Readers can stay on it until ``target`` is
     complete, which its ``_SUCCESS`` file shows.
     """
-    rows = dl.recovered_times(lake.select(*schemas.LAKE_COLUMNS)).dropDuplicates(["partition", "offset"])
+    # Copies of a record agree in every column once their times are recovered.
+    rows = distinct_rows(dl.recovered_times(lake.select(*schemas.LAKE_COLUMNS)))
     files = max(1, math.ceil(lake.count() / file_rows))
     write_compacted(rows, target, "event_date", ["event_time"], files)
 

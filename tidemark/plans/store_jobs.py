@@ -14,6 +14,7 @@ from tidemark.operators.freshness import ts_literal
 from tidemark.operators.indicators import latest_per_key, tick_indicators
 from tidemark.operators.keyed import new_keys
 from tidemark.operators.ranking import top_gainers, top_losers
+from tidemark.operators.serving import event_count, last_run
 from tidemark.operators.tables import events_table, latest_table, metadata_table, metrics_table
 from tidemark.plans import analytics as an
 from tidemark.plans.clock import BACKFILL_AT, QUARTER_END, QUARTER_START, RunSettings, Schedule
@@ -162,6 +163,13 @@ def run_analytics(lake: DataFrame, store: ServingStore, run: RunSettings = RunSe
     return spark.createDataFrame([(s, int(counts[s])) for s in STAGES], "stage string, rows bigint")
 
 
+def store_status(store: ServingStore) -> dict[str, int | None]:
+    """The newest run that stored metadata and the number of stored events, to see
+    at a glance whether runs still happen."""
+    newest, events = last_run(store.metadata.read()).first(), event_count(store.events.read()).first()
+    return newest.asDict() | events.asDict()
+
+
 def _stage(spark: SparkSession, df: DataFrame, staging: list[str]) -> DataFrame:
     folder = fresh_folder(spark, "run")
     staging.append(folder)

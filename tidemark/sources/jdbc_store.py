@@ -75,52 +75,42 @@ class JdbcTable:
         snapshot_overwrite(rows.select(*self._columns()), self.url, self.table, self.properties)
 
 
-# Names of the six serving tables in the database: events, event metadata,
-# metrics, latest snapshot, top gainers, top losers.
-TABLE_NAMES = {
-    "events": "crypto_events",
-    "event_metadata": "crypto_event_metadata",
-    "metrics": "crypto_metrics",
-    "latest_snapshot": "crypto_latest",
-    "top_gainers": "top_5_gainers",
-    "top_losers": "top_5_losers",
-}
-
-
 @dataclass(frozen=True)
 class JdbcServingStore:
-    """The six serving tables in one database."""
+    """The six serving tables in one database, named as in a ``ServingStore``
+    unless ``names`` gives a table another name."""
 
     spark: SparkSession
     url: str
     properties: dict[str, str] = field(default_factory=dict)
+    names: dict[str, str] = field(default_factory=dict)
 
     def _table(self, name, schema, keys) -> JdbcTable:
-        return JdbcTable(self.spark, self.url, name, schema, keys, self.properties)
+        return JdbcTable(self.spark, self.url, self.names.get(name, name), schema, keys, self.properties)
 
     @property
     def events(self) -> JdbcTable:
-        return self._table(TABLE_NAMES["events"], schemas.EVENTS, schemas.EVENTS_KEY)
+        return self._table("events", schemas.EVENTS, schemas.EVENTS_KEY)
 
     @property
     def metadata(self) -> JdbcTable:
-        return self._table(TABLE_NAMES["event_metadata"], schemas.METADATA, schemas.METADATA_KEY)
+        return self._table("event_metadata", schemas.METADATA, schemas.METADATA_KEY)
 
     @property
     def metrics(self) -> JdbcTable:
-        return self._table(TABLE_NAMES["metrics"], schemas.METRICS, schemas.METRICS_KEY)
+        return self._table("metrics", schemas.METRICS, schemas.METRICS_KEY)
 
     @property
     def latest(self) -> JdbcTable:
-        return self._table(TABLE_NAMES["latest_snapshot"], schemas.LATEST, schemas.LATEST_KEY)
+        return self._table("latest_snapshot", schemas.LATEST, schemas.LATEST_KEY)
 
     @property
     def gainers(self) -> JdbcTable:
-        return self._table(TABLE_NAMES["top_gainers"], schemas.RANKING, schemas.RANKING_KEY)
+        return self._table("top_gainers", schemas.RANKING, schemas.RANKING_KEY)
 
     @property
     def losers(self) -> JdbcTable:
-        return self._table(TABLE_NAMES["top_losers"], schemas.RANKING, schemas.RANKING_KEY)
+        return self._table("top_losers", schemas.RANKING, schemas.RANKING_KEY)
 
     def tables(self) -> dict[str, JdbcTable]:
         return {"events": self.events, "event_metadata": self.metadata, "metrics": self.metrics,
