@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import exact_dedup, language, mixing, packing, simhash, tables
 from tidemark.session import fresh_folder
+from tidemark.sources.store import remove_staged
 
 
 def kept_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -67,9 +68,11 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the documents below ``root``, each written down before
-    the next one reads it."""
+    the next one reads it, and removed once that one is written."""
     folder, docs = fresh_folder(spark, "corpus"), tables.documents(spark, root)
     for place, (_, stage) in enumerate(STAGES):
         stage(spark, docs, root).write.parquet(f"{folder}/{place}")
         docs = spark.read.parquet(f"{folder}/{place}")
+        if place:
+            remove_staged(spark, [f"{folder}/{place - 1}"])
     return docs
