@@ -80,22 +80,24 @@ def repeated(rows, size, split, within):
     return found
 
 
-def test_repeated_passages_match_brute_force(docs, rows, nothing):
+@pytest.mark.parametrize("crowd", [1, 10_000])
+def test_repeated_passages_match_brute_force(docs, rows, nothing, crowd):
     expected = {
         doc_id: (len(words), int(gone.sum()), b" ".join(w for w, g in zip(words, gone) if not g).decode())
         for doc_id, (words, gone) in repeated(rows, 13, bytes.split, within=False).items()
     }
-    found = lempel_ziv.remove_repeated_passages(docs).collect()
+    found = lempel_ziv.remove_repeated_passages(docs, crowd).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in found} == expected
     assert lempel_ziv.remove_repeated_passages(nothing).count() == 0
 
 
-def test_repeated_strings_match_brute_force(docs, rows, nothing):
+@pytest.mark.parametrize("crowd", [1, 10_000])
+def test_repeated_strings_match_brute_force(docs, rows, nothing, crowd):
     expected = {
         doc_id: (int(gone.sum()), bytes(b for b, g in zip(data, gone) if not g))
         for doc_id, (data, gone) in repeated(rows, 100, bytes, within=True).items()
     }
-    found = suffix_dedup.remove_repeated_strings(docs).collect()
+    found = suffix_dedup.remove_repeated_strings(docs, crowd).collect()
     assert {r["doc_id"]: (r["n_removed"], bytes(r["kept_bytes"])) for r in found} == expected
     assert suffix_dedup.remove_repeated_strings(nothing).count() == 0
 

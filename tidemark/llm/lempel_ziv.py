@@ -1,4 +1,4 @@
-"""Removing word passages that earlier documents hold, by looking up windows of words."""
+"""Removing word passages that earlier documents hold, by relative Lempel-Ziv parsing."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from tidemark.llm.tables import documents
 
 FACTOR_WORDS = 13
 ANCHOR_WORDS = 4
+#: An anchor with more passages than this is no reference block of its own.
+CROWD = 10_000
 SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 BYTE_VALUES = np.where(SPACE, np.uint64(0), mixed(np.arange(1, 257, dtype=np.uint64) * FACTOR))
 
@@ -43,36 +45,60 @@ def phrases(texts: Texts):
     return lambda start, windows: hashes[start : start + windows].tobytes()
 
 
-def known_phrases(passages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Which 13-word phrases of a block's passages a smaller document of the
-    block also has, and the number of phrases per passage.
+def parse_block(passages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Factor the passages of reference blocks (one per anchor) greedily against
+    the text of smaller documents in their block.
 
-    Every phrase is looked up by its hash, so no boundary hides a match.
+    The block's index holds, for every phrase of 13 words, its place in the
+    smallest document. A factor starts at a phrase found there and is extended
+    for as long as both texts go on alike, so it has 13 words or more. The next
+    one is sought from the first phrase that crosses the factor's end, as that
+    phrase may be copied from elsewhere. A phrase that isn't found is passed over.
+
+    Returns a flag for each phrase, true inside a factor, and the number of
+    phrases per passage. All passages are parsed side by side.
     """
-    sizes = passages["windows"].to_numpy()
+    sizes = passages["windows"].to_numpy().astype(np.int64)
     phrase = np.frombuffer(b"".join(passages["content"].to_pylist()), np.uint64)
     document = np.repeat(passages["doc_id"].to_numpy(), sizes)
+    goes_on = np.ones(len(phrase), bool)
+    goes_on[np.cumsum(sizes) - 1] = False
     order = np.lexsort((document, phrase))
     ranked = phrase[order]
     firsts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-    owner = np.empty_like(document)
-    owner[order] = np.repeat(document[order][firsts], np.diff(np.append(firsts, len(order))))
-    return document > owner, sizes
-
-
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+    index = np.empty_like(order)
+    index[order] = np.repeat(order[firsts], np.diff(np.append(firsts, len(order))))
+    copied = np.zeros(len(phrase), bool)
+    at = np.cumsum(sizes) - sizes
+    while len(at):
+        found = document[index[at]] < document[at]
+        here, source = at[found], index[at[found]]
+        rest = [at[~found & goes_on[at]] + 1]
+        while len(here):
+            copied[here] = True
+            here, source = here[goes_on[here]], source[goes_on[here]]
+            alike = goes_on[source]
+            alike[alike] = phrase[here[alike] + 1] == phrase[source[alike] + 1]
+            rest.append(here[~alike] + 1)
+            here, source = here[alike] + 1, source[alike] + 1
+        at = np.concatenate(rest)
+    return copied, sizes
+
+
+def remove_repeated_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Drop from each row of ``docs`` (``doc_id``, ``text``) the words in any run
     of 13 that also starts in a document with a smaller id.
 
-    The collection is cut into blocks by anchor, and a passage's phrases are
-    looked up in the one block that can hold their matches, not in all of them.
+    The collection is cut into reference blocks by anchor, and a passage is
+    factored against the one block that can hold its matches, not all of them.
+    Blocks of more than ``crowd`` passages are cut up further.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (the kept words
     with single spaces) and its ``kept_sha256``. Null texts have no words; runs
     repeated within one document stay. Rows that share an id are documents of
     their own, in the order of their texts; those without an id come first.
     """
-    what = Windows(word_hashes, phrases, FACTOR_WORDS, ANCHOR_WORDS, within=False)
+    what = Windows(word_hashes, phrases, FACTOR_WORDS, ANCHOR_WORDS, within=False, crowd=crowd)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +111,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             names = [x.split()[0] for x in CLEANED.split(", ")]
             yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*rows)))) if rows else batch.slice(0, 0)
 
-    return with_own_ids(docs, lambda rows: repeated_spans(rows, what, known_phrases).mapInArrow(clean, CLEANED))
+    return with_own_ids(docs, lambda rows: repeated_spans(rows, what, parse_block).mapInArrow(clean, CLEANED))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

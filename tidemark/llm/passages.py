@@ -10,6 +10,10 @@ A passage whose anchor occurs once in all documents is unique and goes no
 further. Equal passages met in one task are settled there: the first goes on,
 the others are known to be repeated. So however many documents share a
 passage, each task sends it on once.
+
+An anchor may still be crowded: many documents hold it, each with other text
+around it. Its passages are cut into single windows, which meet by the hash of
+the whole window instead, so they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from tidemark.session import stage_table
 
 #: Texts are worked on in slices of about this size; a longer text is one slice.
 SLICE_BYTES = 2 << 20
+#: At most this many anchors are treated as crowded; every task gets their list.
+MOST_CROWDED = 1_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 PASSAGE = "anchor long, doc_id long, start long, lead int, windows int, content binary"
 SPAN = "doc_id long, start long, length long"
@@ -51,7 +57,8 @@ class Windows:
     hashes and bounds; ``content`` gives the part of a slice of texts that
     passages are compared by, as a function of first window and windows. With
     ``within`` set, a document's own earlier text counts, not only that of
-    documents with smaller ids.
+    documents with smaller ids. Anchors of more than ``crowd`` passages are
+    crowded.
     """
 
     read: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -59,6 +66,7 @@ class Windows:
     size: int
     gram: int
     within: bool
+    crowd: int
 
     def texts(self, batch: pa.RecordBatch) -> Iterator[tuple[slice, Texts]]:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
@@ -121,9 +129,9 @@ def passages_of(texts: Texts, size: int, gram: int) -> tuple[np.ndarray, np.ndar
 
 
 def anchor_places(docs: DataFrame, what: Windows) -> DataFrame:
-    """``anchor``, ``doc_id`` and ``place`` (first symbol) of every passage, and
-    whether it is ``shared`` for certain, its anchor being met again in the same
-    task. Of those, all but the first have a random anchor, so that they spread."""
+    """``anchor``, ``doc_id`` and ``place`` (first symbol) of every passage. The
+    first passage with an anchor in a task's slice of texts counts all ``n`` of
+    them there; the others have ``n`` 0 and a key that spreads them."""
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,25 +140,50 @@ def anchor_places(docs: DataFrame, what: Windows) -> DataFrame:
                 doc = np.searchsorted(texts.bounds, starts, side="right") - 1
                 _, first, which, count = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
                 repeats = first[which] != np.arange(len(anchors))
+                doc_ids, places = texts.doc_ids[doc], starts - texts.bounds[doc]
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": np.where(repeats, spread_keys(texts.doc_ids[doc], starts), anchors).view(np.int64),
-                    "doc_id": texts.doc_ids[doc],
-                    "place": (starts - texts.bounds[doc]).astype(np.int32),
-                    "shared": count[which] > 1,
+                    "anchor": np.where(repeats, spread_keys(doc_ids, places), anchors).view(np.int64),
+                    "doc_id": doc_ids,
+                    "place": places.astype(np.int32),
+                    "n": np.where(repeats, 0, count[which]).astype(np.int32),
                 })
 
-    return docs.mapInArrow(list_places, "anchor long, doc_id long, place int, shared boolean")
+    return docs.mapInArrow(list_places, "anchor long, doc_id long, place int, n int")
+
+
+def spread_keys(doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Keys for rows that no other row needs to meet: one for each stretch of a
+    document, so that they spread but still compress."""
+    return mixed(doc_ids.astype(np.uint64) * FACTOR + (places >> 10).astype(np.uint64))
+
+
+def shared_places(docs: DataFrame, what: Windows) -> DataFrame:
+    """Per document, the ``places`` of passages whose anchor occurs again, and
+    the ``crowded`` anchors first met there, with their number of passages."""
+    crowded = F.when(F.col("met") > what.crowd, F.struct("anchor", "met"))
+    return (
+        anchor_places(docs, what)
+        .withColumn("met", F.sum("n").over(Window.partitionBy("anchor"))).where("n != 1 or met > 1")
+        .groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list(crowded).alias("crowded"))
+    )
 
 
-def spread_keys(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Random but repeatable keys for rows that no other row needs to meet."""
-    return mixed(doc_ids.astype(np.uint64) * FACTOR + starts.astype(np.uint64))
+def crowded_anchors(places: DataFrame, crowd: int) -> np.ndarray:
+    """Anchors with more than ``crowd`` passages and more than a fixed share of
+    all, of which there can be no more than ``MOST_CROWDED``."""
+    total = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    found = places.select(F.explode("crowded").alias("found")).select("found.*")
+    found = found.where(F.col("met") > max(crowd, total // MOST_CROWDED)).select("anchor").distinct()
+    return found.toArrow()["anchor"].to_numpy().view(np.uint64)
 
 
-def collect_passages(docs: DataFrame, what: Windows) -> DataFrame:
+def collect_passages(docs: DataFrame, what: Windows, crowded: np.ndarray) -> DataFrame:
     """The passages that start at the ``places`` of each document, with their
-    content. Content is null where the same task holds the passage earlier; such
-    rows have a random anchor, so that they spread."""
+    content. Those with ``crowded`` anchors are cut into single windows.
+
+    Content is null where the same task holds the passage earlier. Such
+    neighbours are joined into one row, with a key that spreads them.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,10 +194,18 @@ def collect_passages(docs: DataFrame, what: Windows) -> DataFrame:
                 wanted = np.repeat(texts.bounds[:-1], sizes) + places.flatten().to_numpy(zero_copy_only=False)
                 keep = np.flatnonzero(np.isin(starts, wanted))
                 doc = np.searchsorted(texts.bounds, starts[keep], side="right") - 1
-                order = np.lexsort((starts[keep], texts.doc_ids[doc]))
-                keep, doc = keep[order], doc[order]
-                starts, windows, doc_ids = starts[keep], windows[keep], texts.doc_ids[doc]
-                lead = marks[keep] - starts
+                keep = keep[np.lexsort((starts[keep], texts.doc_ids[doc]))]
+                anchors, starts, marks, windows = (x[keep] for x in (anchors, starts, marks, windows))
+                cut = np.isin(anchors, crowded)
+                if cut.any():
+                    parts = np.where(cut, windows, 1)
+                    step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                    cut, anchors, starts, marks, windows = (
+                        np.repeat(x, parts) for x in (cut, anchors, starts, marks, windows))
+                    starts, windows = starts + step, np.where(cut, 1, windows)
+                    anchors = np.where(cut, mixed(gram_hashes(texts.values, what.size)[starts]), anchors)
+                doc = np.searchsorted(texts.bounds, starts, side="right") - 1
+                doc_ids, lead = texts.doc_ids[doc], marks - starts
                 content, owners, held = what.content(texts), {}, []
                 for place, count, ahead, doc_id in zip(*(x.tolist() for x in (starts, windows, lead, doc_ids))):
                     passage = content(place, count)
@@ -173,10 +214,14 @@ def collect_passages(docs: DataFrame, what: Windows) -> DataFrame:
                     held.append(passage if first else None)
                 held = pa.array(held, pa.binary())
                 known = held.is_null().to_numpy(zero_copy_only=False)
+                follows = known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (starts[1:] == (starts + windows)[:-1])
+                begins = np.flatnonzero(~np.append(False, follows)[: len(known)])
+                places = starts - texts.bounds[doc]
+                keys = np.where(known, spread_keys(doc_ids, places), anchors).view(np.int64)
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": np.where(known, spread_keys(doc_ids, starts), anchors[keep]).view(np.int64), "doc_id": doc_ids,
-                    "start": starts - texts.bounds[doc], "lead": lead.astype(np.int32),
-                    "windows": windows.astype(np.int32), "content": held,
+                    "anchor": keys[begins], "doc_id": doc_ids[begins],
+                    "start": places[begins], "lead": lead[begins].astype(np.int32),
+                    "windows": np.add.reduceat(windows, begins).astype(np.int32), "content": held.take(pa.array(begins)),
                 })
 
     return docs.mapInArrow(collect, PASSAGE)
@@ -219,14 +264,10 @@ def repeated_spans(
                     "length": length + what.size - 1,
                 })
 
-    met = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
-    places = (
-        anchor_places(docs, what).withColumn("met", met).where("shared or met > 1")
-        .groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    )
-    passages = collect_passages(
-        docs.join(places, "doc_id", "left").withColumn("places", F.coalesce("places", F.array().cast("array<int>"))), what
-    )
+    places = stage_table(shared_places(docs, what), "places")
+    found = docs.join(places.select("doc_id", "places"), "doc_id", "left")
+    found = found.withColumn("places", F.coalesce("places", F.array().cast("array<int>")))
+    passages = collect_passages(found, what, crowded_anchors(places, what.crowd))
     spans = (
         passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(decide, SPAN)
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))

@@ -14,6 +14,8 @@ from tidemark.llm.tables import documents
 
 REPEAT_BYTES = 100
 ANCHOR_BYTES = 24
+#: Passages of one anchor that one task may order.
+CROWD = 1_000_000
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * FACTOR)
 
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary, kept_sha256 string"
@@ -90,17 +92,18 @@ def repeats_in_block(passages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return flags, sizes
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Drop from each row of ``docs`` (``doc_id``, ``text``) the bytes in any
     100-byte string that also starts earlier: in a document with a smaller id,
-    or before it in the same one.
+    or before it in the same one. Anchors of more than ``crowd`` passages are
+    ordered in several tasks.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs), ``kept_bytes`` (a cut may fall inside a character) and its
     ``kept_sha256``. Null texts are empty. Rows that share an id are documents of
     their own, in the order of their texts; those without an id come first.
     """
-    what = Windows(byte_hashes, strings, REPEAT_BYTES, ANCHOR_BYTES, within=True)
+    what = Windows(byte_hashes, strings, REPEAT_BYTES, ANCHOR_BYTES, within=True, crowd=crowd)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
