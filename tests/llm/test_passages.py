@@ -27,6 +27,18 @@ def test_a_line_in_every_document_is_spread_over_many_groups(spark):
     assert {r["n_removed"] for r in lempel_ziv.remove_repeated_passages(docs, 20).collect()} == {0}
 
 
+@pytest.mark.parametrize("crowd", [5, 10_000])
+def test_a_phrase_repeated_within_documents_travels_once_for_each(spark, crowd):
+    rows = [(n, " ".join([*["north", "south"] * 200, str(n), *["east", "west", str(n)] * 100])) for n in range(1, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    what = passages.Windows(lempel_ziv.word_hashes, lempel_ziv.phrases, 13, 4, within=False, crowd=crowd)
+    places = passages.shared_places(docs, what).cache()
+    found = passages.collect_passages(docs.join(places, "doc_id"), what, passages.crowded_anchors(places, crowd))
+    assert found.groupBy("anchor").count().agg(F.max("count")).first()[0] <= 16
+    removed = {r["doc_id"]: r["n_removed"] for r in lempel_ziv.remove_repeated_passages(docs, crowd).collect()}
+    assert removed == {n: 400 if n > 1 else 0 for n in range(1, 9)}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_factors_cover_every_phrase_of_a_smaller_document(seed):
     draw = np.random.default_rng(seed)

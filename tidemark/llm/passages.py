@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ SLICE_BYTES = 2 << 20
 #: At most this many anchors are treated as crowded; every task gets their list.
 MOST_CROWDED = 1_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-PASSAGE = "anchor long, doc_id long, start long, lead int, windows int, content binary"
+PASSAGE = "anchor long, doc_id long, start long, lead int, windows int, content binary, again array<int>"
 SPAN = "doc_id long, start long, length long"
 
 
@@ -182,7 +183,9 @@ def collect_passages(docs: DataFrame, what: Windows, crowded: np.ndarray) -> Dat
     content. Those with ``crowded`` anchors are cut into single windows.
 
     Content is null where the same task holds the passage earlier. Such
-    neighbours are joined into one row, with a key that spreads them.
+    neighbours are joined into one row, with a key that spreads them. If only
+    other documents' text counts, a document's first copy of a passage stands for
+    all of them and lists where they start ``again``.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,28 +208,50 @@ def collect_passages(docs: DataFrame, what: Windows, crowded: np.ndarray) -> Dat
                     starts, windows = starts + step, np.where(cut, 1, windows)
                     anchors = np.where(cut, mixed(gram_hashes(texts.values, what.size)[starts]), anchors)
                 doc = np.searchsorted(texts.bounds, starts, side="right") - 1
-                doc_ids, lead = texts.doc_ids[doc], marks - starts
-                content, owners, held = what.content(texts), {}, []
-                for place, count, ahead, doc_id in zip(*(x.tolist() for x in (starts, windows, lead, doc_ids))):
-                    passage = content(place, count)
-                    owner = owners.setdefault((passage, ahead), (doc_id, place))
-                    first = owner == (doc_id, place) if what.within else owner[0] == doc_id
-                    held.append(passage if first else None)
-                held = pa.array(held, pa.binary())
-                known = held.is_null().to_numpy(zero_copy_only=False)
+                lead, places = marks - starts, starts - texts.bounds[doc]
+                content, owners, held, owner = what.content(texts), {}, [], []
+                for row, (start, count, ahead) in enumerate(zip(starts.tolist(), windows.tolist(), lead.tolist())):
+                    passage = content(start, count)
+                    owner.append(owners.setdefault((passage, ahead), row))
+                    held.append(passage if owner[row] == row else None)
+                owner = np.array(owner, np.int64)
+                known = owner != np.arange(len(owner))
+                own = known & (doc[owner] == doc) & (not what.within)
+                again = listed(places[own], owner[own], len(owner))
+                rest = np.flatnonzero(~own)
+                known, doc, starts, places, windows = (x[rest] for x in (known, doc, starts, places, windows))
                 follows = known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (starts[1:] == (starts + windows)[:-1])
                 begins = np.flatnonzero(~np.append(False, follows)[: len(known)])
-                places = starts - texts.bounds[doc]
-                keys = np.where(known, spread_keys(doc_ids, places), anchors).view(np.int64)
+                doc_ids, picked = texts.doc_ids[doc], rest[begins]
+                keys = np.where(known, spread_keys(doc_ids, places), anchors[rest]).view(np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "anchor": keys[begins], "doc_id": doc_ids[begins],
-                    "start": places[begins], "lead": lead[begins].astype(np.int32),
-                    "windows": np.add.reduceat(windows, begins).astype(np.int32), "content": held.take(pa.array(begins)),
+                    "start": places[begins], "lead": lead[picked].astype(np.int32),
+                    "windows": np.add.reduceat(windows, begins).astype(np.int32),
+                    "content": pa.array(held, pa.binary()).take(pa.array(picked)), "again": again.take(pa.array(picked)),
                 })
 
     return docs.mapInArrow(collect, PASSAGE)
 
 
+def listed(values: np.ndarray, rows: np.ndarray, count: int) -> pa.ListArray:
+    """For each of ``count`` rows the list of its ``values``, null if it has none."""
+    sizes = np.bincount(rows, minlength=count)
+    offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+    values = pa.array(values[np.argsort(rows, kind="stable")].astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, values, mask=pa.array(sizes == 0))
+
+
+def copied_runs(again: pa.ChunkedArray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places ``again`` lists for the row of each run, and which run each is for."""
+    sizes = pc.fill_null(pc.list_value_length(again), 0).to_numpy()
+    values = pc.list_flatten(again).to_numpy()
+    times = sizes[row]
+    run = np.repeat(np.arange(len(row)), times)
+    nth = np.arange(len(run)) - np.repeat(np.cumsum(times) - times, times)
+    return values[(np.cumsum(sizes) - sizes)[row[run]] + nth], run
+
+
 def flagged_runs(flags: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of set ``flags``, which belong to rows of ``sizes``: each run's row,
     its first place in the row and its length."""
@@ -258,10 +283,11 @@ def repeated_spans(
             open_ones = table.filter(table["content"].is_valid())
             if open_ones.num_rows:
                 row, first, length = flagged_runs(*settle(open_ones))
+                copies, run = copied_runs(open_ones["again"], row)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": open_ones["doc_id"].to_numpy()[row],
-                    "start": open_ones["start"].to_numpy()[row] + first,
-                    "length": length + what.size - 1,
+                    "doc_id": open_ones["doc_id"].to_numpy()[np.append(row, row[run])],
+                    "start": np.append(open_ones["start"].to_numpy()[row] + first, copies + first[run]),
+                    "length": np.append(length, length[run]) + what.size - 1,
                 })
 
     places = stage_table(shared_places(docs, what), "places")
