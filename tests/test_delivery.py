@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from support import assert_same, spark_rows
@@ -62,6 +63,21 @@ def test_a_repaired_lake_is_compact_and_stays_as_it_is(spark, odd):
         delivery.repair_lake(new, f"{folder}/old")
 
 
+@pytest.mark.parametrize(("time", "rows", "limit"), [
+    ("null", 8000, {"file_rows": 2000}),
+    ("timestamp '2024-01-01 12:00:00'", 8000, {"file_rows": 2000}),
+    ("timestamp_seconds(1704067200 + id div 100)", 4_000_000, {}),
+])
+def test_no_task_writes_a_large_part_of_the_lake(spark, time, rows, limit):
+    target = fresh_folder(spark, "test-files").removeprefix("file:")
+    given = {"event_time": F.expr(time), "kafka_timestamp": F.lit(NOON), "partition": F.lit(0), "offset": F.col("id")}
+    lake = spark.range(rows).select(
+        *[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.LAKE])
+    delivery.repair_lake(lake, target, **limit)
+    sizes = [pq.read_metadata(file).num_rows for file in Path(target).rglob("*.parquet")]
+    assert sum(sizes) == rows and max(sizes) < rows / 2
+
+
 def test_restored_quotes_are_not_lost_again(spark, sf0001, tmp_path):
     for table in ("tick_records", "market_responses"):
         (tmp_path / f"{table}.parquet").symlink_to(f"{sf0001}/{table}.parquet")

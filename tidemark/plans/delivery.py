@@ -17,8 +17,9 @@ from tidemark.session import fresh_folder
 from tidemark.sources.tables import TableRoot, lake_scan
 from tidemark.sources.writers import append_partitioned, write_compacted
 
-#: Rows of a compacted lake file; it then takes a few hundred megabytes.
-FILE_ROWS = 8_000_000
+#: Rows of a compacted lake file. One task sorts and writes them all, some 140 MB of
+#: shuffled rows that become a file of about 60 MB.
+FILE_ROWS = 1_000_000
 
 
 def quote_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +55,8 @@ def repair_lake(lake: DataFrame, target: str, file_rows: int = FILE_ROWS) -> Non
     # Copies of a record agree in every column once their times are recovered.
     rows = distinct_rows(dl.recovered_times(lake.select(*schemas.LAKE_COLUMNS)))
     files = max(1, math.ceil(lake.count() / file_rows))
-    write_compacted(rows, target, "event_date", ["event_time"], files)
+    # Many rows can share a quote time or have none; their topic position still tells them apart.
+    write_compacted(rows, target, "event_date", ["event_time", "partition", "offset"], files)
 
 
 def lake_repair(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

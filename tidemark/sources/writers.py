@@ -44,7 +44,8 @@ def write_compacted(df: DataFrame, path: str, partition_by: str, order_by: Seque
     """Write ``df`` to the new dataset ``path`` in about ``files`` files, and at
     most one more per partition. Rows are dealt out by ranges of partition and
     order, so a large partition gets several files of like size, small ones one
-    each, and every file covers a short stretch that scans can skip."""
+    each, and every file covers a short stretch that scans can skip. Rows equal
+    in ``order_by`` stay in one file, so it should tell all rows apart."""
     _timestamps_as_micros(df.sparkSession)
     order = [partition_by, *order_by]
     rows = df.repartitionByRange(files, *order).sortWithinPartitions(*order)
