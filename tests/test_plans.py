@@ -49,6 +49,13 @@ def test_indicator_windows_need_one_exchange_of_the_rows(spark, sf001):
     assert "Python" not in final
 
 
+def test_filters_on_message_fields_parse_no_text_again(spark, sf0001):
+    rows = ingest.parse_tick_records(spark, sf0001)
+    filtered = rows.where("event_id IS NOT NULL AND event_time IS NOT NULL")
+    assert 0 < plan_of(filtered).count("parseJson") == plan_of(rows).count("parseJson")
+    assert 0 < filtered.count() < rows.count() == TableRoot(spark, sf0001).tick_records.count()
+
+
 def test_every_snapshot_message_is_published(spark, sf0001, monkeypatch):
     sent = []
     monkeypatch.setattr(ingest, "publish_ticks", lambda messages, servers: sent.append((messages.collect(), servers)))

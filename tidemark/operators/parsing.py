ingest_ticks_to_lake: parse each tick message once

Symptom: ingest_ticks_to_lake spent most of its CPU time on JSON parsing: the stage that reads the timed records took 26 s of JVM CPU for 360,531 records.
Evidence: the plan had moved the filters on event_id and event_time below the parse, with a copy of the whole parse for every mention of the message.
Fix: parse_ticks takes the parsed message out of a generator, which filters on its fields stay above. Every job that filters parsed ticks gains.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 893 -> 703 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3149 -> 2244 s, shuffle 2.92 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 5.91 GB, longest task 64 -> 36 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 917 -> 763 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -49,7 +49,9 @@ def parse_ticks(decoded: DataFrame, *extra: str) -> DataFrame:
     offset, and the UTC date of the quote time. Broken, empty or non-object
     payloads give null fields; the record is kept. Columns named in ``extra``
     come last."""
-    parsed = decoded.withColumn("_msg", json_object(F.col("text")))
+    # Filters on the fields don't move below a generator. Below a plain column they would, and
+    # then parse the text again for every mention of the message.
+    parsed = decoded.select("*", F.explode(F.array(json_object(F.col("text")))).alias("_msg"))
     fields = parsed.select(*message_fields(F.col("_msg")), "kafka_timestamp", "partition", "offset", *extra)
     return times_and_date(fields, *extra)
 
