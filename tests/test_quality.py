@@ -38,6 +38,18 @@ def test_lateness_behind_running_max_equals_plain_order(spark):
         best = et if best is None else max(best, et)
 
 
+def test_lateness_reads_and_shuffles_the_records_once(spark, tmp_path):
+    rows = [(T0, 0, 0, T0), (T0, 0, 0, T0), (T0, 0, 1, None), (None, 0, 2, T0 + dt.timedelta(days=1)),
+            (T0 + dt.timedelta(minutes=5), 0, 3, T0 - dt.timedelta(seconds=7))]
+    path = f"{tmp_path}/records"
+    spark.createDataFrame(rows, "timestamp timestamp, partition int, offset bigint, event_time timestamp").write.parquet(path)
+    found = qa.lateness_behind_max(spark.read.parquet(path))
+    # The record without a record time comes before all others and isn't returned; a null event time hides no maximum.
+    assert sorted((r["offset"], r["behind_sec"]) for r in found.collect()) == [(0, 86400.0), (0, 86400.0), (1, 0.0), (3, 86407.0)]
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
 def test_reconcile_statuses(spark):
     schema = "event_id string, current_price double"
     bronze = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 1.0), ("d", 2.0), (None, 1.0)], schema)

@@ -129,20 +129,23 @@ def lateness_behind_max(records: DataFrame, bucket_sec: int = ARRIVAL_BUCKET_SEC
 
     The running maximum is split in two so that no task sees the whole
     stream: a window inside each bucket of record time, and a prefix maximum
-    over one row per bucket.
+    over one row per bucket. Records without a record time count as the first
+    of all, but are not returned.
     """
-    rows = records.withColumn(
-        "_bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_sec * 1_000_000))
-    )
+    bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_sec * 1_000_000))
+    rows = records.withColumn("_bucket", F.coalesce(bucket, F.lit(-(1 << 63))))
     order = [F.col("timestamp"), F.col("partition"), F.col("offset")]
     inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1
     )
     rows = rows.withColumn("_before_in_bucket", F.max("event_time").over(inside))
-    buckets = rows.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
+    # Taken from the windowed rows, a bucket's maximum needs the very shuffle that the
+    # window needs, so the records are read and shuffled once for both.
+    so_far = F.greatest("_before_in_bucket", "event_time")
+    buckets = rows.groupBy("_bucket").agg(F.max(so_far).alias("_bucket_max"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = buckets.select("_bucket", F.max("_bucket_max").over(earlier).alias("_before_bucket"))
-    rows = rows.join(prefix, "_bucket")
+    rows = rows.filter(F.col("timestamp").isNotNull()).join(prefix, "_bucket")
     prior = F.greatest("_before_in_bucket", "_before_bucket")
     behind = (F.unix_micros(prior) - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return rows.withColumn(
