@@ -3,8 +3,12 @@ pruned, and the indicator windows shuffle once."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tidemark import schemas
+from tidemark.functions.json import json_array
 from tidemark.operators.indicators import tick_indicators
+from tidemark.operators.parsing import quote_elements
 from tidemark.plans import ingest
 from tidemark.plans.analytics import kept_ticks
 from tidemark.plans.clock import RunSettings
@@ -56,6 +60,12 @@ def test_filters_on_message_fields_parse_no_text_again(spark, sf0001):
     assert 0 < filtered.count() < rows.count() == TableRoot(spark, sf0001).tick_records.count()
 
 
+def test_each_response_body_is_parsed_in_one_place(spark, sf0001):
+    responses = TableRoot(spark, sf0001).market_responses
+    parsed = responses.select(json_array(F.col("body")))
+    assert 0 < plan_of(quote_elements(responses)).count("parseJson") == plan_of(parsed).count("parseJson")
+
+
 def test_every_snapshot_message_is_published(spark, sf0001, monkeypatch):
     sent = []
     monkeypatch.setattr(ingest, "publish_ticks", lambda messages, servers: sent.append((messages.collect(), servers)))
